@@ -9,6 +9,7 @@ earlier run of the same query wrote.
 
 from __future__ import annotations
 
+import hashlib
 import time
 from datetime import datetime, timezone
 
@@ -26,6 +27,12 @@ def _root(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
+def _state_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A query's long-lived state folder, one per input data folder, so reruns on the same input stay idempotent."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}/{tag}"
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_raw")
 
@@ -295,7 +302,7 @@ def user_risk_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows upserted into the current per-account table, latest snapshot winning."""
-    path = f"{_root(spark, 'latest_user_features')}/current"
+    path = f"{_state_root(spark, 'latest_user_features', data_dir)}/current"
     current = None
     try:
         current = layers.read_layer(spark, path)
