@@ -455,6 +455,26 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.crossJoin(F.broadcast(agree)).withColumn("model_path", F.lit(path))
 
 
+# --- incremental ------------------------------------------------------------
+
+def incremental_silver_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Landing files merged into silver a few files at a time, in landing order, then all again.
+
+    The last pass offers every file once more; files merged before are
+    skipped, so it changes nothing.
+    """
+    from paysift.streaming.silver_store import SilverStore, merge_landed_files
+
+    raw = _raw(spark, data_dir)
+    order = raw.groupBy("src_file").agg(F.min("landed_at").alias("t")).orderBy("t", "src_file")
+    files = [r[0] for r in order.collect()]
+    store = SilverStore(spark, fresh_dir(spark, "incremental_silver_merge"))
+    size = max(1, -(-len(files) // batches))
+    for i in range(0, len(files), size):
+        merge_landed_files(store, raw, files[i:i + size])
+    return merge_landed_files(store, raw, files)
+
+
 # --- orchestration ----------------------------------------------------------
 
 def run_batch_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
