@@ -102,6 +102,8 @@ def account_history(
     amount: str = "amount",
     label: str = LABEL,
     source: DataFrame | None = None,
+    prior: DataFrame | None = None,
+    prior_steps: DataFrame | None = None,
 ) -> DataFrame:
     """Add per-account history columns to every row of ``df``.
 
@@ -119,6 +121,12 @@ def account_history(
     Money sums are exact decimal sums returned as doubles.  ``source`` holds
     the rows whose history counts (by default ``df`` itself); passing the rows
     before earlier joins keeps the per-step aggregation off those joins.
+
+    ``prior`` and ``prior_steps`` carry history from rows processed earlier
+    (all of them at earlier steps): ``prior`` has one row per account
+    (``key``, ``has_rows``, ``last_step``, ``cnt``, ``amt``, ``fr``) and
+    ``prior_steps`` the per-step totals (``key``, ``step``, ``n``, ``amt``)
+    of the last hours, for the range frames.
     """
     order_cols = list(order_cols)
     base = _surrogates(df, key)
@@ -132,23 +140,63 @@ def account_history(
         F.min(ordkey).alias("_first"),
     )
     per_step = per_step.withColumn("_step", F.when(~F.col("_sn"), F.col("_sv")))
+    zero_money = F.lit(0).cast("decimal(38,2)")
+    if prior is not None:
+        p = prior.select(
+            F.col(key).isNull().alias("_kn"),
+            F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_kv"),
+            F.col("has_rows").alias("_p_has"),
+            F.col("last_step").alias("_p_last"),
+            F.col("cnt").alias("_p_cnt"),
+            F.col("amt").cast("decimal(38,2)").alias("_p_amt"),
+            F.col("fr").alias("_p_fr"),
+        )
+        per_step = per_step.join(p, ["_kn", "_kv"], "left")
+    else:
+        per_step = per_step.withColumns(
+            {"_p_has": F.lit(False), "_p_last": F.lit(None).cast("int"), "_p_cnt": F.lit(0).cast("bigint"),
+             "_p_amt": zero_money, "_p_fr": F.lit(0).cast("bigint")}
+        )
     w = Window.partitionBy("_kn", "_kv").orderBy(F.col("_step").asc_nulls_first())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     step_cols: dict[str, Column] = {}
     if recency:
-        step_cols["_g_prev"] = F.lag("_step").over(w)
-        step_cols["_g_has_prev"] = F.lag(F.lit(True)).over(w).isNotNull()
+        in_range = F.lag(F.lit(True)).over(w).isNotNull()
+        step_cols["_g_prev"] = F.when(in_range, F.lag("_step").over(w)).otherwise(F.col("_p_last"))
+        step_cols["_g_has_prev"] = in_range | F.coalesce(F.col("_p_has"), F.lit(False))
     if history:
-        step_cols["_g_cnt"] = F.coalesce(F.sum("_n").over(before), F.lit(0))
-        step_cols["_g_amt"] = F.coalesce(F.sum("_amt").over(before), F.lit(0).cast("decimal(38,2)"))
+        step_cols["_g_cnt"] = F.coalesce(F.col("_p_cnt"), F.lit(0)) + F.coalesce(F.sum("_n").over(before), F.lit(0))
+        step_cols["_g_amt"] = F.coalesce(F.col("_p_amt"), zero_money) + F.coalesce(F.sum("_amt").over(before), zero_money)
     if fraud_history:
-        step_cols["_g_fr"] = F.coalesce(F.sum("_fr").over(before), F.lit(0))
-    for on, hours in ((burst_1h, 1), (burst_24h, 24)):
-        if on:
+        step_cols["_g_fr"] = F.coalesce(F.col("_p_fr"), F.lit(0)) + F.coalesce(F.sum("_fr").over(before), F.lit(0))
+    bursts = [h for on, h in ((burst_1h, 1), (burst_24h, 24)) if on]
+    if bursts and prior_steps is None:
+        for hours in bursts:
             frame = w.rangeBetween(-hours, -1)
             step_cols[f"_g_cnt_{hours}h"] = F.coalesce(F.sum("_n").over(frame), F.lit(0))
-            step_cols[f"_g_amt_{hours}h"] = F.coalesce(F.sum("_amt").over(frame), F.lit(0).cast("decimal(38,2)"))
-    per_step = per_step.withColumns(step_cols).drop("_n", "_amt", "_fr", "_step")
+            step_cols[f"_g_amt_{hours}h"] = F.coalesce(F.sum("_amt").over(frame), zero_money)
+    per_step = per_step.withColumns(step_cols)
+    if bursts and prior_steps is not None:
+        earlier = prior_steps.select(
+            F.col(key).isNull().alias("_kn"),
+            F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_kv"),
+            F.col("step").cast("int").alias("_step"),
+            F.col("n").alias("_n"),
+            F.col("amt").cast("decimal(38,2)").alias("_amt"),
+            F.lit(False).alias("_in"),
+        )
+        steps_all = per_step.where(~F.col("_sn")).select("_kn", "_kv", "_step", "_n", "_amt", F.lit(True).alias("_in"))
+        steps_all = steps_all.unionByName(earlier)
+        ranged = {}
+        for hours in bursts:
+            frame = w.rangeBetween(-hours, -1)
+            ranged[f"_g_cnt_{hours}h"] = F.coalesce(F.sum("_n").over(frame), F.lit(0))
+            ranged[f"_g_amt_{hours}h"] = F.coalesce(F.sum("_amt").over(frame), zero_money)
+        sums = steps_all.withColumns(ranged).where(F.col("_in")).select(
+            "_kn", "_kv", F.lit(False).alias("_sn"), F.col("_step").alias("_sv"), *ranged.keys()
+        )
+        per_step = per_step.join(sums, _KEYS, "left")
+    per_step = per_step.drop("_n", "_amt", "_fr", "_step", "_p_has", "_p_last", "_p_cnt", "_p_amt", "_p_fr")
 
     rows = base.join(per_step, _KEYS, "inner")
     step = F.col("step")

@@ -475,6 +475,32 @@ def incremental_silver_merge(spark: SparkSession, data_dir: str, batches: int =
     return merge_landed_files(store, raw, files)
 
 
+def incremental_features_append(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
+    """The feature table built one week of steps at a time, then a finished week offered again.
+
+    Each week's rows take their history from the state the earlier weeks
+    left; repeating a finished week is a no-op.
+    """
+    from paysift.streaming.feature_append import FeatureAppender
+
+    typed = _typed(spark, data_dir)
+    top = typed.agg(F.max("step")).first()[0] or 0
+    appender = FeatureAppender(spark, fresh_dir(spark, "incremental_features_append"))
+    bounds = list(range(hours, top + hours, hours))
+    lo = None
+    for hi in bounds[:-1]:
+        appender.append(typed, lo, hi)
+        lo = hi
+    appender.append(typed, lo, None)
+    appender.append(typed, None, bounds[0])
+    return appender.features().select(
+        "txn_id", "step", "type", "amount", "nameOrig", "nameDest", LABEL,
+        "orig_prev_step", "orig_delta_step", "dest_prev_step", "dest_delta_step",
+        "dest_count_past", "dest_sum_amount_past", "dest_hist_fraud",
+        "dest_tx_count_1h", "dest_amount_sum_1h", "dest_tx_count_24h", "dest_amount_sum_24h",
+    )
+
+
 # --- orchestration ----------------------------------------------------------
 
 def run_batch_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
