@@ -175,6 +175,18 @@ def fraud_by_day(df: DataFrame, label: str = LABEL) -> DataFrame:
     ).orderBy(F.col("day_of_week").asc_nulls_first())
 
 
+def fraud_by_type_hour(df: DataFrame, label: str = LABEL) -> DataFrame:
+    """Fraud rows per (type, hour of day): count and total amount (2 places), by type then hour."""
+    agg = (
+        _fraud_rows(df, label)
+        .groupBy("type", hour_of_day(F.col("step")).alias("hour_of_day"))
+        .agg(F.count(F.lit(1)).alias("fraud_count"), money_sum(F.col("amount")).alias("_total"))
+    )
+    return agg.select(
+        "type", "hour_of_day", "fraud_count", F.round(F.col("_total"), 2).cast("double").alias("total_fraud_amount")
+    ).orderBy(F.col("type").asc_nulls_first(), F.col("hour_of_day").asc_nulls_first())
+
+
 def fraud_by_step(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Fraud rows per step: count, total and mean amount (unrounded), busiest first."""
     agg = (

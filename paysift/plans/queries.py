@@ -182,6 +182,11 @@ def fraud_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.fraud_by_step(_silver(spark, data_dir))
 
 
+def fraud_by_type_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud count and total per (type, hour of day): does the hourly pattern differ by type?"""
+    return profile.fraud_by_type_hour(_silver(spark, data_dir))
+
+
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """IQR fences and outlier counts per numeric column, approximate quartiles."""
     return profile.iqr_outliers(_silver(spark, data_dir), exact=False)
@@ -260,6 +265,14 @@ def orig_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("txn_id", "orig_count_past", "orig_sum_amount_past", "orig_tx_count_24h", "orig_amount_sum_24h")
 
 
+def orig_burst_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per risky transaction: the sender's count and amount in the previous 1 and 24 hours."""
+    out = features.account_history(
+        _risky(spark, data_dir), "nameOrig", "orig", recency=False, burst_1h=True, burst_24h=True
+    )
+    return out.select("txn_id", "orig_tx_count_1h", "orig_amount_sum_1h", "orig_tx_count_24h", "orig_amount_sum_24h")
+
+
 def build_transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-transaction feature table built from silver and written."""
     return jobs.build_transaction_features(_typed(spark, data_dir), f"{_root(spark, 'build_transaction_features')}/features")
