@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.numeric import day_of_week, flag, hour_of_day, money_sum
+from paysift.session import lineage_cut
 from paysift.schemas import BUSINESS_COLUMNS, FEATURE_COLUMNS, LABEL, RISKY_TYPES
 
 # Tie-break for silver without an id: the other business columns, in order.
@@ -76,6 +77,10 @@ def row_features(df: DataFrame, tolerance: float = 0.0) -> DataFrame:
 
 _KEYS = ["_kn", "_kv", "_sn", "_sv"]
 
+# An (account, step) group with more rows than this is split over several tasks
+# for the ordering of ties inside the step.
+HOT_GROUP_ROWS = 2_000_000
+
 
 def _surrogates(df: DataFrame, key: str) -> DataFrame:
     """Plain-equality stand-ins for the null-safe (account, step) key."""
@@ -104,6 +109,7 @@ def account_history(
     source: DataFrame | None = None,
     prior: DataFrame | None = None,
     prior_steps: DataFrame | None = None,
+    hot_rows: int | None = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add per-account history columns to every row of ``df``.
 
@@ -127,6 +133,9 @@ def account_history(
     (``key``, ``has_rows``, ``last_step``, ``cnt``, ``amt``, ``fr``) and
     ``prior_steps`` the per-step totals (``key``, ``step``, ``n``, ``amt``)
     of the last hours, for the range frames.
+
+    ``hot_rows``: (account, step) groups larger than this are ordered in
+    range-partitioned pieces instead of one task (None turns this off).
     """
     order_cols = list(order_cols)
     base = _surrogates(df, key)
@@ -196,46 +205,106 @@ def account_history(
             "_kn", "_kv", F.lit(False).alias("_sn"), F.col("_step").alias("_sv"), *ranged.keys()
         )
         per_step = per_step.join(sums, _KEYS, "left")
-    per_step = per_step.drop("_n", "_amt", "_fr", "_step", "_p_has", "_p_last", "_p_cnt", "_p_amt", "_p_fr")
+    per_step = per_step.withColumnRenamed("_n", "_g_n").drop(
+        "_amt", "_fr", "_step", "_p_has", "_p_last", "_p_cnt", "_p_amt", "_p_fr"
+    )
 
-    rows = base.join(per_step, _KEYS, "inner")
     step = F.col("step")
-    out: dict[str, Column] = {}
-    if recency:
-        is_first = ordkey.eqNullSafe(F.col("_first"))
-        prev_first = F.when(F.col("_g_has_prev"), F.coalesce(F.col("_g_prev"), F.lit(0))).otherwise(F.lit(0))
-        delta_first = F.when(
-            F.col("_g_has_prev") & F.col("_g_prev").isNotNull() & step.isNotNull(), step - F.col("_g_prev")
-        ).otherwise(F.lit(-1))
-        out[f"{prefix}_prev_step"] = F.when(is_first, prev_first).otherwise(F.coalesce(step, F.lit(0))).cast("int")
-        out[f"{prefix}_delta_step"] = F.when(is_first, delta_first).otherwise(
-            F.when(step.isNotNull(), F.lit(0)).otherwise(F.lit(-1))
-        ).cast("int")
-    if history or fraud_history:
-        in_step = Window.partitionBy(*_KEYS).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        if history:
-            out[f"{prefix}_count_past"] = (F.col("_g_cnt") + F.count(F.lit(1)).over(in_step)).cast("bigint")
-            out[f"{prefix}_sum_amount_past"] = (
-                F.col("_g_amt") + F.coalesce(money_sum(F.col(amount)).over(in_step), F.lit(0).cast("decimal(38,2)"))
-            ).cast("double")
-        if fraud_history:
-            out[f"{prefix}_hist_fraud"] = (
-                F.col("_g_fr") + F.coalesce(F.sum(F.col(label)).over(in_step), F.lit(0))
-            ).cast("bigint")
-    for on, hours in ((burst_1h, 1), (burst_24h, 24)):
-        if on:
-            out[f"{prefix}_tx_count_{hours}h"] = F.when(step.isNull(), F.lit(0)).otherwise(
-                F.col(f"_g_cnt_{hours}h")
-            ).cast("bigint")
-            out[f"{prefix}_amount_sum_{hours}h"] = F.when(step.isNull(), F.lit(0.0)).otherwise(
-                F.col(f"_g_amt_{hours}h").cast("double")
+    in_step_needed = history or fraud_history
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    zero = F.lit(0)
+
+    def finish(rows: DataFrame, partition_cols: list[str], offsets: bool) -> DataFrame:
+        out: dict[str, Column] = {}
+        if recency:
+            is_first = ordkey.eqNullSafe(F.col("_first"))
+            prev_first = F.when(F.col("_g_has_prev"), F.coalesce(F.col("_g_prev"), zero)).otherwise(zero)
+            delta_first = F.when(
+                F.col("_g_has_prev") & F.col("_g_prev").isNotNull() & step.isNotNull(), step - F.col("_g_prev")
+            ).otherwise(F.lit(-1))
+            out[f"{prefix}_prev_step"] = F.when(is_first, prev_first).otherwise(F.coalesce(step, zero)).cast("int")
+            out[f"{prefix}_delta_step"] = F.when(is_first, delta_first).otherwise(
+                F.when(step.isNotNull(), zero).otherwise(F.lit(-1))
+            ).cast("int")
+        if in_step_needed:
+            in_step = Window.partitionBy(*partition_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+            o_cnt, o_amt, o_fr = (
+                (F.col("_o_cnt"), F.col("_o_amt"), F.col("_o_fr")) if offsets else (zero, zero_money, zero)
             )
-    result = rows.withColumns(out)
+            if history:
+                out[f"{prefix}_count_past"] = (F.col("_g_cnt") + o_cnt + F.count(F.lit(1)).over(in_step)).cast("bigint")
+                out[f"{prefix}_sum_amount_past"] = (
+                    F.col("_g_amt") + o_amt + F.coalesce(money_sum(F.col(amount)).over(in_step), zero_money)
+                ).cast("double")
+            if fraud_history:
+                out[f"{prefix}_hist_fraud"] = (
+                    F.col("_g_fr") + o_fr + F.coalesce(F.sum(F.col(label)).over(in_step), zero)
+                ).cast("bigint")
+        for on, hours in ((burst_1h, 1), (burst_24h, 24)):
+            if on:
+                out[f"{prefix}_tx_count_{hours}h"] = F.when(step.isNull(), zero).otherwise(
+                    F.col(f"_g_cnt_{hours}h")
+                ).cast("bigint")
+                out[f"{prefix}_amount_sum_{hours}h"] = F.when(step.isNull(), F.lit(0.0)).otherwise(
+                    F.col(f"_g_amt_{hours}h").cast("double")
+                )
+        return rows.withColumns(out)
+
+    hot_list = _hot_groups(hist, hot_rows) if (in_step_needed and hot_rows is not None) else []
+    if hot_list:
+        # Hot (account, step) groups are few (bounded by rows / hot_rows), so their list is
+        # broadcast; their rows are range-partitioned on (account, step, order) so one group
+        # spreads over many tasks, each carrying the totals of the tasks before it.
+        spark = df.sparkSession
+        hot_groups = spark.createDataFrame(hot_list, "_kn boolean, _kv string, _sn boolean, _sv int").withColumn(
+            "_hot", F.lit(True)
+        )
+        tagged = base.join(F.broadcast(hot_groups), _KEYS, "left")
+        normal = tagged.where(F.col("_hot").isNull()).drop("_hot").join(per_step, _KEYS, "inner")
+        normal_out = finish(normal, _KEYS, offsets=False)
+        hot_steps = per_step.join(F.broadcast(hot_groups), _KEYS).drop("_hot")
+        hot = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_steps), _KEYS)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ranged = hot.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in _KEYS], *order)
+        ranged = lineage_cut(ranged.withColumn("_pid", F.spark_partition_id()))
+        totals = ranged.groupBy("_pid", *_KEYS).agg(
+            F.count(F.lit(1)).alias("_pc"), money_sum(F.col(amount)).alias("_pa"), F.sum(F.col(label)).alias("_pf")
+        )
+        wp = Window.partitionBy(*_KEYS).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            "_pid",
+            *_KEYS,
+            F.coalesce(F.sum("_pc").over(wp), zero).alias("_o_cnt"),
+            F.coalesce(F.sum("_pa").over(wp), zero_money).alias("_o_amt"),
+            F.coalesce(F.sum("_pf").over(wp), zero).alias("_o_fr"),
+        )
+        hot_out = finish(ranged.join(F.broadcast(offsets), ["_pid", *_KEYS]), ["_pid", *_KEYS], offsets=True)
+        hot_out = hot_out.drop("_pid", "_o_cnt", "_o_amt", "_o_fr")
+        result = normal_out.unionByName(hot_out)
+    else:
+        result = finish(base.join(per_step, _KEYS, "inner"), _KEYS, offsets=False)
     return result.drop(*_KEYS, *[c for c in result.columns if c.startswith("_g_")], "_first")
 
 
+def _hot_groups(hist: DataFrame, hot_rows: int, expected_hits: int = 100) -> list[tuple]:
+    """(account, step) groups with more than ``hot_rows`` rows, found on a sample.
+
+    The sample keeps about ``expected_hits`` rows of a group at the limit, so
+    a truly hot group cannot hide; a group flagged a little below the limit
+    only takes the split path, which gives the same results.  The list is
+    bounded by the sample size over the cut, never by the data.
+    """
+    fraction = min(1.0, expected_hits / float(hot_rows))
+    keys = hist.select(*_KEYS)
+    if fraction < 1.0:
+        keys = keys.sample(fraction=fraction, seed=17)
+        cut = max(1, int(hot_rows * fraction / 2))
+    else:
+        cut = hot_rows
+    found = keys.groupBy(*_KEYS).count().where(F.col("count") > cut).select(*_KEYS).collect()
+    return [tuple(r) for r in found]
+
+
 def fill_numeric_defaults(df: DataFrame) -> DataFrame:
     """Every NULL or NaN in a numeric column becomes 0; text keeps its NULLs."""
     fixes = {}
@@ -247,7 +316,8 @@ def fill_numeric_defaults(df: DataFrame) -> DataFrame:
     return df.withColumns(fixes)
 
 
-def transaction_features(silver: DataFrame, order_cols: Sequence[str] = ("txn_id",), tolerance: float = 0.0) -> DataFrame:
+def transaction_features(silver: DataFrame, order_cols: Sequence[str] = ("txn_id",), tolerance: float = 0.0,
+                         hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """The feature table: risky rows with their columns followed by the 22 features.
 
     Only CASH_OUT and TRANSFER rows are kept, before any history.  Flags are
@@ -260,6 +330,7 @@ def transaction_features(silver: DataFrame, order_cols: Sequence[str] = ("txn_id
     with_dest = account_history(
         with_orig, "nameDest", "dest", order_cols,
         recency=True, history=True, fraud_history=True, burst_1h=True, burst_24h=True, source=rf,
+        hot_rows=hot_rows,
     )
     keep = list(silver.columns) + [name for name, _ in FEATURE_COLUMNS]
     typed = with_dest.select(*[F.col(c) for c in keep])

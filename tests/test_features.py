@@ -85,12 +85,13 @@ def random_rows(seed, n=300):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("seed,hot_rows", [(1, 2_000_000), (2, 2_000_000), (3, 3)])
 @pytest.mark.parametrize("key,prefix,index", [("nameOrig", "orig", 4), ("nameDest", "dest", 5)])
-def test_history_matches_brute_force(spark, seed, key, prefix, index):
+def test_history_matches_brute_force(spark, seed, hot_rows, key, prefix, index):
     rows = random_rows(seed)
     df = typed_rows(spark, rows).where(F.col("type").isin("CASH_OUT", "TRANSFER"))
-    out = account_history(df, key, prefix, recency=True, history=True, fraud_history=True, burst_1h=True, burst_24h=True)
+    out = account_history(df, key, prefix, recency=True, history=True, fraud_history=True, burst_1h=True,
+                          burst_24h=True, hot_rows=hot_rows)
     cols = [f"{prefix}_prev_step", f"{prefix}_delta_step", f"{prefix}_count_past", f"{prefix}_sum_amount_past",
             f"{prefix}_hist_fraud", f"{prefix}_tx_count_1h", f"{prefix}_amount_sum_1h", f"{prefix}_tx_count_24h",
             f"{prefix}_amount_sum_24h"]
@@ -133,3 +134,14 @@ def test_plan_has_no_python_and_one_big_exchange_per_account(spark, data_dirs):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "PushedFilters: [In(type, [CASH_OUT,TRANSFER])]" in plan or "In(type" in plan
+
+
+def test_hot_groups_split_with_silver_tiebreak(spark, data_dirs):
+    from paysift.operators.clean import conform_transactions, dedupe_transactions
+    from paysift.operators.features import SILVER_TIEBREAK
+
+    raw = spark.read.parquet(f"{data_dirs['odd']}/txn_raw.parquet")
+    silver = dedupe_transactions(conform_transactions(raw))
+    plain = transaction_features(silver, SILVER_TIEBREAK)
+    split = transaction_features(silver, SILVER_TIEBREAK, hot_rows=2)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
