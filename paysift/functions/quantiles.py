@@ -73,9 +73,9 @@ def exact_quantiles(
             )
         ),
     )
-    from paysift.operators.joins import join_small
+    from paysift.operators.joins import join_checked
 
-    joined = join_small(data, brackets, g)
+    joined = join_checked(data, brackets, g)
     cand = joined.where(F.col("_t") <= F.col("_hi")).select(
         *g, "_i", "_p", "_n", F.when(F.col("_t") >= F.col("_lo"), F.col("_v")).alias("_cv")
     )

@@ -103,8 +103,9 @@ def chi_square_scores(train: DataFrame, cols: Sequence[str] = MODEL_INPUTS, labe
     n_values = cells.groupBy("feature", "_x").agg(F.lit(1).alias("_one")).groupBy("feature").agg(
         F.count(F.lit(1)).alias("_nx")
     )
+    # At most one row per input column, so it is broadcast.
     small = n_values.where(F.col("_nx") <= max_distinct)
-    cells = cells.join(small, "feature")
+    cells = cells.join(F.broadcast(small), "feature")
     by_value = Window.partitionBy("feature", "_x")
     by_label = Window.partitionBy("feature", "_y")
     by_feature = Window.partitionBy("feature")
@@ -187,7 +188,7 @@ def fold_column(df: DataFrame, folds: int = 3, seed: int = 42, id_cols: Sequence
 
 
 def tune_classifier(train: DataFrame, stages: Sequence | None = None, folds: int = 3, seed: int = 42,
-                    id_cols: Sequence[str] = ("txn_id",), parallelism: int = 2, label: str = LABEL):
+                    id_cols: Sequence[str] = ("txn_id",), parallelism: int = 4, label: str = LABEL):
     """Cross-validate the weighted classifier over the regularisation grid.
 
     Returns the fitted ``CrossValidatorModel`` (refitted on all rows with the

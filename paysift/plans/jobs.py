@@ -58,20 +58,25 @@ def profile_reports(silver: DataFrame) -> list[tuple[str, DataFrame]]:
     ]
 
 
-def profile_silver(silver: DataFrame, reports_path: str) -> DataFrame:
+def profile_silver(silver: DataFrame, reports_path: str, concurrency: int = 4) -> DataFrame:
     """Write the eight CSV reports and the JSON summary; return each output's name and rows.
 
-    Silver is persisted once for the suite and released afterwards.  Any
-    failing report fails the run.
+    Silver is persisted once for the suite and released afterwards.  The
+    reports are independent small aggregations, so up to ``concurrency`` of
+    them run as concurrent Spark jobs over the persisted input.  Any failing
+    report fails the run.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = silver.sparkSession
     started = time.time()
     execution_date = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     data = silver.select(*BUSINESS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = []
-        for name, report in profile_reports(data):
-            written.append((name, layers.write_report(report, f"{reports_path}/{name}")))
+        reports = profile_reports(data)
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            futures = [(name, pool.submit(layers.write_report, report, f"{reports_path}/{name}")) for name, report in reports]
+            written = [(name, future.result()) for name, future in futures]
         summary = profile.dataset_summary(data, execution_date, time.time() - started)
         written.append(("eda_summary", layers.write_summary(summary, f"{reports_path}/eda_summary")))
     finally:
@@ -85,7 +90,7 @@ def train_fraud_model(
     metrics_path: str,
     ratio: float = 0.8,
     id_cols: Sequence[str] | None = None,
-    parallelism: int = 2,
+    parallelism: int = 4,
 ):
     """Train, tune, save and evaluate the class-weighted fraud classifier.
 
