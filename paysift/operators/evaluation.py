@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.numeric import ratio_or_zero
 from paysift.operators.joins import with_scalars
+from paysift.session import lineage_cut
 from paysift.schemas import LABEL, METRIC_COLUMNS
 
 
@@ -50,7 +51,8 @@ def roc_auc(scored: DataFrame, score: Column | None = None, label: str = LABEL,
     counts = _score_counts(scored, score, label)
     totals = counts.agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     # Range-partition the distinct scores; partition ids are then ordered score ranges.
-    located = counts.repartitionByRange(ranges, "_s").withColumn("_r", F.spark_partition_id())
+    # The result is checkpointed so both uses below see the same ranges, even after a retry.
+    located = lineage_cut(counts.repartitionByRange(ranges, "_s").withColumn("_r", F.spark_partition_id()))
     per_range = located.groupBy("_r").agg(F.sum("_neg").alias("_rneg"))
     wr = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     per_range = per_range.withColumn("_neg_before_range", F.coalesce(F.sum("_rneg").over(wr), F.lit(0))).drop("_rneg")
