@@ -32,9 +32,14 @@ from paysift.schemas import BUSINESS_COLUMNS, FEATURE_COLUMNS, LABEL, RISKY_TYPE
 SILVER_TIEBREAK = [c for c in BUSINESS_COLUMNS if c != "step"]
 
 
+def filter_types(df: DataFrame, types: Sequence[str] = RISKY_TYPES, column: str = "type") -> DataFrame:
+    """Keep rows whose type is one of ``types`` (exact, case-sensitive)."""
+    return df.where(F.col(column).isin(*types))
+
+
 def risky_only(df: DataFrame) -> DataFrame:
-    """Keep CASH_OUT and TRANSFER rows (exact, case-sensitive); history sees only these."""
-    return df.where(F.col("type").isin(*RISKY_TYPES))
+    """Keep CASH_OUT and TRANSFER rows; history sees only these."""
+    return filter_types(df, RISKY_TYPES)
 
 
 def balance_errors(df: DataFrame, tolerance: float = 0.0) -> DataFrame:
@@ -59,15 +64,22 @@ def balance_errors(df: DataFrame, tolerance: float = 0.0) -> DataFrame:
     )
 
 
-def row_features(df: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """All features that need only the row itself (added after the input columns)."""
-    with_err = balance_errors(df, tolerance)
-    return with_err.withColumns(
+def type_flags(df: DataFrame) -> DataFrame:
+    """One-hot ``is_transfer`` and ``is_cash_out`` (0 for any other or NULL type)."""
+    return df.withColumns(
+        {"is_transfer": flag(F.col("type") == "TRANSFER"), "is_cash_out": flag(F.col("type") == "CASH_OUT")}
+    )
+
+
+def time_context(df: DataFrame, step: str = "step") -> DataFrame:
+    """``hour_of_day`` and ``day_of_week`` of the simulated clock (NULL for a NULL step)."""
+    return df.withColumns({"hour_of_day": hour_of_day(F.col(step)), "day_of_week": day_of_week(F.col(step))})
+
+
+def account_state_flags(df: DataFrame) -> DataFrame:
+    """Whole balance sent, receiver and sender starting from zero (0 when a value is NULL)."""
+    return df.withColumns(
         {
-            "is_transfer": flag(F.col("type") == "TRANSFER"),
-            "is_cash_out": flag(F.col("type") == "CASH_OUT"),
-            "hour_of_day": hour_of_day(F.col("step")),
-            "day_of_week": day_of_week(F.col("step")),
             "is_all_orig_balance": flag(F.col("amount") == F.col("oldbalanceOrg")),
             "is_dest_zero_init": flag(F.col("oldbalanceDest") == 0),
             "is_org_zero_init": flag(F.col("oldbalanceOrg") == 0),
@@ -75,6 +87,11 @@ def row_features(df: DataFrame, tolerance: float = 0.0) -> DataFrame:
     )
 
 
+def row_features(df: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """All features that need only the row itself (added after the input columns)."""
+    return account_state_flags(time_context(type_flags(balance_errors(df, tolerance))))
+
+
 _KEYS = ["_kn", "_kv", "_sn", "_sv"]
 
 # An (account, step) group with more rows than this is split over several tasks

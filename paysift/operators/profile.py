@@ -144,8 +144,13 @@ def value_behavior(df: DataFrame, label: str = LABEL, value: str = "amount", exa
     ).orderBy(F.col(label).asc_nulls_first())
 
 
+def filter_fraud(df: DataFrame, label: str = LABEL, value: int = 1) -> DataFrame:
+    """Keep rows whose label equals ``value`` (fraud by default)."""
+    return df.where(F.col(label) == value)
+
+
 def _fraud_rows(df: DataFrame, label: str) -> DataFrame:
-    return df.where(F.col(label) == 1)
+    return filter_fraud(df, label)
 
 
 def fraud_by_hour(df: DataFrame, label: str = LABEL) -> DataFrame:

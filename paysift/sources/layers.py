@@ -54,6 +54,13 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_user_features(spark: SparkSession, glob: str) -> DataFrame:
+    """Scan every per-account snapshot file matching ``glob``, keeping the five staged columns."""
+    from paysift.schemas import USER_FEATURE_COLUMNS
+
+    return spark.read.parquet(glob).select(*USER_FEATURE_COLUMNS)
+
+
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a layer with Parquet (optionally partitioned for pruning)."""
     writer = df.write.mode("overwrite")
@@ -123,6 +130,6 @@ def publish(df: DataFrame, name: str, kind: str, path: str | None = None) -> Dat
 
 __all__ = [
     "BUSINESS_COLUMNS", "RAW_SCHEMA", "CSV_TEXT_OPTIONS", "read_raw_csv", "write_raw_csv", "stamp_ingest",
-    "read_layer", "write_layer", "write_report", "write_summary", "append_csv_history", "save_model",
+    "read_layer", "read_user_features", "write_layer", "write_report", "write_summary", "append_csv_history", "save_model",
     "load_model", "publish",
 ]
