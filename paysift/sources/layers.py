@@ -128,8 +128,3 @@ def publish(df: DataFrame, name: str, kind: str, path: str | None = None) -> Dat
     return spark.table(name)
 
 
-__all__ = [
-    "BUSINESS_COLUMNS", "RAW_SCHEMA", "CSV_TEXT_OPTIONS", "read_raw_csv", "write_raw_csv", "stamp_ingest",
-    "read_layer", "read_user_features", "write_layer", "write_report", "write_summary", "append_csv_history", "save_model",
-    "load_model", "publish",
-]
