@@ -132,3 +132,23 @@ def test_tune_and_train_laws(spark, data_dirs, tmp_path):
     assert a == b
     for r in a:
         assert abs(sum(r["probability"]) - 1.0) < 1e-9 and r["prediction"] == (1.0 if r["probability"][1] > 0.5 else 0.0)
+
+
+def test_tune_table_laws(spark, small_train):
+    cv_model, grid = model.tune_classifier(small_train)
+    rows = grid.collect()
+    assert len(rows) == 9 and sum(1 for r in rows if r["chosen"]) == 1
+    assert {(r["regParam"], r["elasticNetParam"]) for r in rows} == {
+        (a, b) for a in model.REG_PARAMS for b in model.ELASTIC_NET_PARAMS
+    }
+    assert all(0.0 <= r["avg_auc"] <= 1.0 for r in rows)
+    best = max(rows, key=lambda r: r["avg_auc"])
+    assert [r for r in rows if r["chosen"]][0]["avg_auc"] == best["avg_auc"]
+
+
+def test_folds_do_not_depend_on_partitioning(spark, small_train):
+    a = model.fold_column(small_train).select("txn_id", "fold")
+    b = model.fold_column(small_train.repartition(7)).select("txn_id", "fold")
+    assert a.exceptAll(b).count() == 0
+    counts = [r["count"] for r in a.groupBy("fold").count().collect()]
+    assert len(counts) == 3 and min(counts) > 0
