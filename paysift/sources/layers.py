@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysift.schemas import BUSINESS_COLUMNS, RAW_SCHEMA
 
 # CSV options that keep text exactly as it was: no trimming of padding, quotes
 # around embedded newlines, and timestamps with microseconds.

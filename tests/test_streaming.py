@@ -16,7 +16,7 @@ from paysift.operators.clean import conform_transactions, dedupe_transactions
 from paysift.operators.features import transaction_features
 from paysift.operators.profile import fraud_by_hour
 from paysift.operators.risk import user_features
-from paysift.schemas import BUSINESS_COLUMNS, RAW_SCHEMA
+from paysift.schemas import RAW_SCHEMA
 from paysift.sources.layers import write_raw_csv
 from paysift.streaming import jobs
 from paysift.streaming.feature_append import FeatureAppender
