@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INF = float("inf")
@@ -80,8 +80,11 @@ def exact_quantiles(
         *g, "_i", "_p", "_n", F.when(F.col("_t") >= F.col("_lo"), F.col("_v")).alias("_cv")
     )
     counts = cand.groupBy(*g, "_i", "_p", "_n", "_cv").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*g, "_i").orderBy(F.col("_cv").asc_nulls_first())
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w))
+    # The in-bracket values grow with n / accuracy, so their running count is taken over
+    # range-partitioned pieces rather than one task per (group, probability).
+    from paysift.operators.prefix import running_totals
+
+    ranked = running_totals(counts, [*g, "_i"], [F.col("_cv").asc_nulls_first()], {"_c": "_cum"}, few_groups=True)
     target = F.col("_p") * F.col("_n")
     out = ranked.groupBy(*g, "_i", "_n", "_p").agg(
         F.min(F.when((F.col("_cum") >= target) & F.col("_cv").isNotNull(), F.col("_cv"))).alias("_q"),

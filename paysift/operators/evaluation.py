@@ -9,12 +9,12 @@ sees all distinct scores.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.numeric import ratio_or_zero
 from paysift.operators.joins import with_scalars
-from paysift.session import lineage_cut
+from paysift.operators.prefix import running_totals
 from paysift.schemas import LABEL, METRIC_COLUMNS
 
 
@@ -50,15 +50,9 @@ def roc_auc(scored: DataFrame, score: Column | None = None, label: str = LABEL,
         ranges = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = _score_counts(scored, score, label)
     totals = counts.agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    # Range-partition the distinct scores; partition ids are then ordered score ranges.
-    # The result is checkpointed so both uses below see the same ranges, even after a retry.
-    located = lineage_cut(counts.repartitionByRange(ranges, "_s").withColumn("_r", F.spark_partition_id()))
-    per_range = located.groupBy("_r").agg(F.sum("_neg").alias("_rneg"))
-    wr = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = per_range.withColumn("_neg_before_range", F.coalesce(F.sum("_rneg").over(wr), F.lit(0))).drop("_rneg")
-    wi = Window.partitionBy("_r").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = located.join(F.broadcast(per_range), "_r").withColumn(
-        "_neg_below", F.col("_neg_before_range") + F.coalesce(F.sum("_neg").over(wi), F.lit(0))
+    # Negatives scoring strictly lower, as running totals over range-partitioned score pieces.
+    ranked = running_totals(
+        counts, [], [F.col("_s").asc()], {"_neg": "_neg_below"}, inclusive=False, parts=ranges, few_groups=True
     )
     # Twice the numerator, in integers: a positive earns 2 per lower negative and 1 per tie.
     twice = F.sum(
