@@ -32,7 +32,7 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    accuracy: int = 100_000,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Exact lower quantiles of ``value_col`` per group.
 
