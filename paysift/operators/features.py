@@ -24,8 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.functions.numeric import day_of_week, flag, hour_of_day, money_sum
-from paysift.session import lineage_cut
+from paysift.functions.numeric import day_of_week, flag, hour_of_day, money, money_sum
+from paysift.operators.prefix import running_totals
 from paysift.schemas import BUSINESS_COLUMNS, FEATURE_COLUMNS, LABEL, RISKY_TYPES
 
 # Tie-break for silver without an id: the other business columns, in order.
@@ -231,7 +231,8 @@ def account_history(
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     zero = F.lit(0)
 
-    def finish(rows: DataFrame, partition_cols: list[str], offsets: bool) -> DataFrame:
+    def finish(rows: DataFrame, precomputed: bool) -> DataFrame:
+        """Final columns; in-step totals come from a window per group, or ready-made (``_in_*``)."""
         out: dict[str, Column] = {}
         if recency:
             is_first = ordkey.eqNullSafe(F.col("_first"))
@@ -244,19 +245,18 @@ def account_history(
                 F.when(step.isNotNull(), zero).otherwise(F.lit(-1))
             ).cast("int")
         if in_step_needed:
-            in_step = Window.partitionBy(*partition_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-            o_cnt, o_amt, o_fr = (
-                (F.col("_o_cnt"), F.col("_o_amt"), F.col("_o_fr")) if offsets else (zero, zero_money, zero)
-            )
+            if precomputed:
+                in_cnt, in_amt, in_fr = F.col("_in_cnt"), F.col("_in_amt"), F.col("_in_fr")
+            else:
+                in_step = Window.partitionBy(*_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+                in_cnt = F.count(F.lit(1)).over(in_step)
+                in_amt = F.coalesce(money_sum(F.col(amount)).over(in_step), zero_money)
+                in_fr = F.coalesce(F.sum(F.col(label)).over(in_step), zero)
             if history:
-                out[f"{prefix}_count_past"] = (F.col("_g_cnt") + o_cnt + F.count(F.lit(1)).over(in_step)).cast("bigint")
-                out[f"{prefix}_sum_amount_past"] = (
-                    F.col("_g_amt") + o_amt + F.coalesce(money_sum(F.col(amount)).over(in_step), zero_money)
-                ).cast("double")
+                out[f"{prefix}_count_past"] = (F.col("_g_cnt") + in_cnt).cast("bigint")
+                out[f"{prefix}_sum_amount_past"] = (F.col("_g_amt") + in_amt).cast("double")
             if fraud_history:
-                out[f"{prefix}_hist_fraud"] = (
-                    F.col("_g_fr") + o_fr + F.coalesce(F.sum(F.col(label)).over(in_step), zero)
-                ).cast("bigint")
+                out[f"{prefix}_hist_fraud"] = (F.col("_g_fr") + in_fr).cast("bigint")
         for on, hours in ((burst_1h, 1), (burst_24h, 24)):
             if on:
                 out[f"{prefix}_tx_count_{hours}h"] = F.when(step.isNull(), zero).otherwise(
@@ -270,36 +270,26 @@ def account_history(
     hot_list = _hot_groups(hist, hot_rows) if (in_step_needed and hot_rows is not None) else []
     if hot_list:
         # Hot (account, step) groups are few (bounded by rows / hot_rows), so their list is
-        # broadcast; their rows are range-partitioned on (account, step, order) so one group
-        # spreads over many tasks, each carrying the totals of the tasks before it.
+        # broadcast; their in-step totals are running totals over range-partitioned pieces.
         spark = df.sparkSession
         hot_groups = spark.createDataFrame(hot_list, "_kn boolean, _kv string, _sn boolean, _sv int").withColumn(
             "_hot", F.lit(True)
         )
         tagged = base.join(F.broadcast(hot_groups), _KEYS, "left")
         normal = tagged.where(F.col("_hot").isNull()).drop("_hot").join(per_step, _KEYS, "inner")
-        normal_out = finish(normal, _KEYS, offsets=False)
         hot_steps = per_step.join(F.broadcast(hot_groups), _KEYS).drop("_hot")
-        hot = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_steps), _KEYS)
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranged = hot.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in _KEYS], *order)
-        ranged = lineage_cut(ranged.withColumn("_pid", F.spark_partition_id()))
-        totals = ranged.groupBy("_pid", *_KEYS).agg(
-            F.count(F.lit(1)).alias("_pc"), money_sum(F.col(amount)).alias("_pa"), F.sum(F.col(label)).alias("_pf")
+        hot = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_steps), _KEYS).withColumns(
+            {"_one": F.lit(1).cast("bigint"), "_m": F.coalesce(money(F.col(amount)), zero_money),
+             "_l": F.coalesce(F.col(label).cast("bigint"), zero)}
         )
-        wp = Window.partitionBy(*_KEYS).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            "_pid",
-            *_KEYS,
-            F.coalesce(F.sum("_pc").over(wp), zero).alias("_o_cnt"),
-            F.coalesce(F.sum("_pa").over(wp), zero_money).alias("_o_amt"),
-            F.coalesce(F.sum("_pf").over(wp), zero).alias("_o_fr"),
+        hot = running_totals(
+            hot, _KEYS, order, {"_one": "_in_cnt", "_m": "_in_amt", "_l": "_in_fr"}, inclusive=False
+        ).drop("_one", "_m", "_l")
+        result = finish(normal, precomputed=False).unionByName(
+            finish(hot, precomputed=True).drop("_in_cnt", "_in_amt", "_in_fr")
         )
-        hot_out = finish(ranged.join(F.broadcast(offsets), ["_pid", *_KEYS]), ["_pid", *_KEYS], offsets=True)
-        hot_out = hot_out.drop("_pid", "_o_cnt", "_o_amt", "_o_fr")
-        result = normal_out.unionByName(hot_out)
     else:
-        result = finish(base.join(per_step, _KEYS, "inner"), _KEYS, offsets=False)
+        result = finish(base.join(per_step, _KEYS, "inner"), precomputed=False)
     return result.drop(*_KEYS, *[c for c in result.columns if c.startswith("_g_")], "_first")
 
 
