@@ -33,6 +33,7 @@ def exact_quantiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     accuracy: int = 10_000,
+    bounded_groups: bool = False,
 ) -> DataFrame:
     """Exact lower quantiles of ``value_col`` per group.
 
@@ -73,9 +74,12 @@ def exact_quantiles(
             )
         ),
     )
-    from paysift.operators.joins import join_checked
+    from paysift.operators.joins import join_checked, join_small
 
-    joined = join_checked(data, brackets, g)
+    if not g or bounded_groups:
+        joined = join_small(data, F.broadcast(brackets), g) if g else data.crossJoin(F.broadcast(brackets))
+    else:
+        joined = join_checked(data, brackets, g)
     cand = joined.where(F.col("_t") <= F.col("_hi")).select(
         *g, "_i", "_p", "_n", F.when(F.col("_t") >= F.col("_lo"), F.col("_v")).alias("_cv")
     )

@@ -218,7 +218,7 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str] = OUTLIER_COLUMNS, k: float
         long = df.select(
             F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols]))
         )
-        q = exact_quantiles(long, "value", (0.25, 0.75), ["column"])
+        q = exact_quantiles(long, "value", (0.25, 0.75), ["column"], bounded_groups=True)
         wide = q.groupBy("column").agg(
             F.max(F.when(F.col("prob_index") == 0, F.col("quantile"))).alias("q1"),
             F.max(F.when(F.col("prob_index") == 1, F.col("quantile"))).alias("q3"),
