@@ -23,12 +23,12 @@ from paysift.session import fresh_dir, lineage_cut, output_root, read_table
 from paysift.sources import layers
 
 
-def _root(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
+def _root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A query's output folder, one per input data folder.
 
-
-def _state_root(spark: SparkSession, name: str, data_dir: str) -> str:
-    """A query's long-lived state folder, one per input data folder, so reruns on the same input stay idempotent."""
+    Reruns on the same input replace their own outputs; runs on different
+    inputs never overwrite each other's files.
+    """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{name}/{tag}"
 
@@ -52,7 +52,7 @@ def _risky(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _features(spark: SparkSession, data_dir: str, name: str = "features") -> DataFrame:
     """The feature table, written once and read back, since model steps scan it several times."""
-    return jobs.build_transaction_features(_typed(spark, data_dir), f"{_root(spark, name)}/features")
+    return jobs.build_transaction_features(_typed(spark, data_dir), f"{_root(spark, name, data_dir)}/features")
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,24 +86,24 @@ def cast_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines written to bronze with one ingest time for the run."""
-    return jobs.ingest_bronze(_raw(spark, data_dir), f"{_root(spark, 'ingest_bronze')}/bronze")
+    return jobs.ingest_bronze(_raw(spark, data_dir), f"{_root(spark, 'ingest_bronze', data_dir)}/bronze")
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze (the landed lines) typed, trimmed and de-duplicated into silver, written."""
-    return jobs.bronze_to_silver(_raw(spark, data_dir), f"{_root(spark, 'bronze_to_silver')}/silver")
+    return jobs.bronze_to_silver(_raw(spark, data_dir), f"{_root(spark, 'bronze_to_silver', data_dir)}/silver")
 
 
 def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole clean path in one job: raw lines to bronze to silver, both written."""
-    root = _root(spark, "raw_to_silver")
+    root = _root(spark, "raw_to_silver", data_dir)
     bronze = jobs.ingest_bronze(_raw(spark, data_dir), f"{root}/bronze")
     return jobs.bronze_to_silver(bronze, f"{root}/silver")
 
 
 def raw_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines to silver to the feature table; in-step ties broken by the silver columns."""
-    root = _root(spark, "raw_to_features")
+    root = _root(spark, "raw_to_features", data_dir)
     bronze = jobs.ingest_bronze(_raw(spark, data_dir), f"{root}/bronze")
     silver = jobs.bronze_to_silver(bronze, f"{root}/silver")
     return jobs.build_transaction_features(silver, f"{root}/features", features.SILVER_TIEBREAK)
@@ -132,7 +132,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "execution_date",
         "processing_time_sec",
     )
-    path = f"{_root(spark, 'dataset_summary')}/eda_summary"
+    path = f"{_root(spark, 'dataset_summary', data_dir)}/eda_summary"
     layers.write_summary(summary, path)
     return spark.read.schema(summary.schema).json(path)
 
@@ -214,7 +214,7 @@ def balance_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiling suite: eight CSV reports and a JSON summary; each output's rows."""
-    return jobs.profile_silver(_silver(spark, data_dir), f"{_root(spark, 'profile_silver')}/silver-eda-reports")
+    return jobs.profile_silver(_silver(spark, data_dir), f"{_root(spark, 'profile_silver', data_dir)}/silver-eda-reports")
 
 
 # --- features ---------------------------------------------------------------
@@ -275,7 +275,7 @@ def orig_burst_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-transaction feature table built from silver and written."""
-    return jobs.build_transaction_features(_typed(spark, data_dir), f"{_root(spark, 'build_transaction_features')}/features")
+    return jobs.build_transaction_features(_typed(spark, data_dir), f"{_root(spark, 'build_transaction_features', data_dir)}/features")
 
 
 # --- risk -------------------------------------------------------------------
@@ -293,7 +293,7 @@ def stage_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_gold_user_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold per-account risk table, published as table gold_user_risk, with its tests run."""
     staged = stage_user_features(spark, data_dir)
-    root = _root(spark, "build_gold_user_risk")
+    root = _root(spark, "build_gold_user_risk", data_dir)
     gold, violations = jobs.build_gold_user_risk(staged, f"{root}/gold_user_risk")
     layers.write_report(violations, f"{root}/gold_tests")
     return gold
@@ -306,7 +306,7 @@ def test_gold_user_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_risk_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-account summary from silver, written, then turned into the gold table."""
-    root = _root(spark, "user_risk_from_silver")
+    root = _root(spark, "user_risk_from_silver", data_dir)
     users = jobs.user_features_job(_typed(spark, data_dir), f"{root}/user_features")
     gold, violations = jobs.build_gold_user_risk(risk.stage_user_features(users), f"{root}/gold_user_risk")
     layers.write_report(violations, f"{root}/gold_tests")
@@ -315,7 +315,7 @@ def user_risk_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows upserted into the current per-account table, latest snapshot winning."""
-    path = f"{_state_root(spark, 'latest_user_features', data_dir)}/current"
+    path = f"{_root(spark, 'latest_user_features', data_dir)}/current"
     current = None
     try:
         current = layers.read_layer(spark, path)
@@ -430,7 +430,7 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, data_dir: str, name: str):
-    root = _root(spark, name)
+    root = _root(spark, name, data_dir)
     feats = _features(spark, data_dir, name)
     result, fitted = jobs.train_fraud_model(feats, f"{root}/model", f"{root}/metrics")
     return feats, result, f"{root}/model"
@@ -518,5 +518,5 @@ def incremental_features_append(spark: SparkSession, data_dir: str, hours: int =
 
 def run_batch_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch job in dependency order from landed lines to gold tests."""
-    return jobs.run_batch_jobs(spark, _raw(spark, data_dir), _root(spark, "run_batch_jobs"))
+    return jobs.run_batch_jobs(spark, _raw(spark, data_dir), _root(spark, "run_batch_jobs", data_dir))
 
