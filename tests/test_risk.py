@@ -40,3 +40,12 @@ def test_latest_snapshot_wins_and_is_idempotent(spark):
     assert got == {"a": (4, 8.0), " a": (1, 1.0), "b": (2, None)}
     twice = risk.latest_user_features(once.select(*df.columns))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_latest_query_upserts_idempotently(spark, data_dirs):
+    from paysift.plans import queries
+
+    first = queries.latest_user_features(spark, data_dirs["odd"]).collect()
+    second = queries.latest_user_features(spark, data_dirs["odd"]).collect()
+    assert sorted(first, key=str) == sorted(second, key=str)
+    assert len({r["user_id"] for r in first}) == len(first)
