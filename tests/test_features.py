@@ -145,3 +145,21 @@ def test_hot_groups_split_with_silver_tiebreak(spark, data_dirs):
     plain = transaction_features(silver, SILVER_TIEBREAK)
     split = transaction_features(silver, SILVER_TIEBREAK, hot_rows=2)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_balance_error_tolerance_and_state_flags(spark):
+    from paysift.operators.features import balance_errors, row_features
+    from paysift.schemas import SILVER_SCHEMA
+
+    rows = [
+        (1, "TRANSFER", 0.1, "A", 0.3, 0.2, "B", 0.0, 0.1, 0, 0),
+        (1, "CASH_OUT", 0.0, "A", 0.0, 0.0, "B", None, 0.0, 0, 0),
+    ]
+    df = spark.createDataFrame(rows, SILVER_SCHEMA)
+    exact = balance_errors(df).collect()
+    assert exact[0]["errorBalanceOrig"] != 0 and abs(exact[0]["errorBalanceOrig"]) < 1e-15
+    assert exact[0]["is_errorBalanceOrig"] == 1
+    assert balance_errors(df, tolerance=0.005).collect()[0]["is_errorBalanceOrig"] == 0
+    flags = row_features(df).collect()[1]
+    assert flags["is_all_orig_balance"] == 1 and flags["is_org_zero_init"] == 1
+    assert flags["is_dest_zero_init"] == 0 and flags["is_errorBalanceDest"] == 0
