@@ -120,21 +120,15 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's shape, column types and fraud share, with run date and duration, written as JSON."""
     started = time.time()
     execution_date = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    silver = _silver(spark, data_dir)
-    counts = silver.agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("f")).first()
-    elapsed = time.time() - started
-    row = spark.createDataFrame([(counts["n"], counts["f"])], "n bigint, f bigint")
-    shaped = profile.dataset_summary(silver.limit(0), execution_date, elapsed)
-    summary = shaped.drop("dataset_shape", "fraud_percentage").crossJoin(row).select(
-        F.array(F.col("n"), F.lit(len(silver.columns)).cast("bigint")).alias("dataset_shape"),
-        "data_types",
-        F.try_divide(F.col("f").cast("double") * F.lit(100.0), F.col("n").cast("double")).alias("fraud_percentage"),
-        "execution_date",
-        "processing_time_sec",
+    summary = profile.dataset_summary(_silver(spark, data_dir), execution_date, 0.0)
+    row = summary.first()
+    elapsed = round(time.time() - started, 4)
+    timed = spark.createDataFrame([row], summary.schema).withColumn(
+        "processing_time_sec", F.lit(elapsed).cast("double")
     )
     path = f"{_root(spark, 'dataset_summary', data_dir)}/eda_summary"
-    layers.write_summary(summary, path)
-    return spark.read.schema(summary.schema).json(path)
+    layers.write_summary(timed, path)
+    return spark.read.schema(timed.schema).json(path)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

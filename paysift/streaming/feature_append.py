@@ -126,5 +126,5 @@ class FeatureAppender:
         )
         both = now if recent is None else recent.unionByName(now)
         if hi is None:
-            return both.limit(0)
+            return both.where(F.lit(False))
         return both.where(F.col("step") > F.lit(hi - 24))
