@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import decontamination, near_duplicates, packing, personal_data, toxicity
+from paysift.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    near_duplicates,
+    packing,
+    personal_data,
+    repetition,
+    secrets,
+    sharding,
+    toxicity,
+)
 from paysift.llm.words import id_remainder
 from paysift.session import read_table
 
@@ -85,3 +96,79 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model learned from six sevenths of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_model.train_language_model(docs.where(id_remainder("doc_id", 7) != 2))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        (id_remainder("doc_id", 7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt to eight shards on a hash ring, their row counts at most one apart."""
+    docs = read_table(spark, data_dir, "documents")
+    raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    sized = docs.select("doc_id", (F.octet_length(raw) + 1).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"))
+    return sharding.assign_shards(sized, shards=8, ties=("text_crc32", "size")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: plain quality counts, and whether it is long and varied enough to keep."""
+    judged = repetition.judge_repetition(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & ~F.col("repetitive")).alias("kept"),
+        "covered_words",
+        "longest_repeat",
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts, positions and a digest of the secrets in it."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    names = F.array(*[F.lit(kind) for kind in secrets.KINDS])
+    fixed = F.filter("secrets", lambda s: s.kind < 3)
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(k).alias(f"n_{kind}") for k, kind in enumerate(secrets.KINDS[:3])],
+        F.sha2(_spans_text(fixed, names), 256).alias("base_sha256"),
+        _spans_text(F.col("secrets"), names).alias("spans"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where license phrases stand, and which licenses its lines name."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"))
+    every = F.array_sort(F.array_distinct(F.concat("phrases", "templates")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"),
+        F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("phrases", ",").alias("base_labels"),
+        F.array_join(every, ",").alias("labels"),
+        "score",
+    )
