@@ -35,15 +35,15 @@ from xxhash import xxh64_intdigest
 
 from paysift.llm.elias_fano import Sorted, mapped
 from paysift.llm.words import spaced_words
-from paysift.session import fresh_dir
+from paysift.session import fresh_dir, lineage_cut
 
 PRIOR = 1000.0
 END = b""
 #: Text bytes behind one shard of the model.
 SHARD_BYTES = 32 << 20
 #: Texts and tokens worked on at once.
-BATCH_TEXTS, BATCH_TOKENS = 60_000, 1 << 22
-#: Words above this share of a partition's tokens are candidates for spreading; at most 1 / FREQUENT of them each.
+BATCH_TEXTS, BATCH_TOKENS = 60_000, 1 << 21
+#: Words above this share of all tokens are spread over the shards; there are at most 1 / FREQUENT of them.
 FREQUENT = 0.002
 CONTEXT_BITS = 32
 #: Quantised terms: steps of a natural logarithm from the smallest value on.
@@ -122,8 +122,11 @@ def _texts(docs: DataFrame, key, text: str) -> DataFrame:
     return docs.select(key.alias("key"), F.col(text).cast("binary").alias("text"))
 
 
-def _frequent_words(texts: DataFrame) -> tuple[int, int, np.ndarray]:
-    """Tokens and bytes of all texts, and hashes of the very frequent words."""
+def _frequent_words(texts: DataFrame) -> tuple[int, int, dict[int, int]]:
+    """Tokens and bytes of all texts, and the very frequent words by hash, with their counts.
+
+    Partitions where such a word is rare may leave it out, so its count can be slightly low.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -135,19 +138,21 @@ def _frequent_words(texts: DataFrame) -> tuple[int, int, np.ndarray]:
                 tokens, size = tokens + len(words) + 1, size + len(raw.as_py() or b"") + 1
                 counts[END] += 1
             if len(counts) > BATCH_TOKENS:
-                counts = Counter({w: n for w, n in counts.items() if n > FREQUENT * tokens / 2})
-        top = [(word_hash(w), n) for w, n in counts.items() if n > FREQUENT * tokens]
+                counts = Counter({w: n for w, n in counts.items() if n > FREQUENT * tokens / 20})
+        top = [(word_hash(w), n) for w, n in counts.items() if n > FREQUENT * tokens / 20]
         found = [(-1, tokens), (-2, size), *top]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["word", "n"])
 
-    rows = texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = lineage_cut(texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total = {r.word: r.n for r in rows.where("word < 0").collect()}
     tokens, size = total.get(-1, 0), total.get(-2, 0)
-    frequent = rows.where((F.col("word") >= 0) & (F.col("n") > FREQUENT * tokens / 2)).select("word").collect()
-    return tokens, size, np.array(sorted(r.word for r in frequent), np.int64)
+    frequent = rows.where((F.col("word") >= 0) & (F.col("n") > FREQUENT * tokens)).collect()
+    return tokens, size, {r.word: r.n for r in frequent}
 
 
-def _trie(shard: int, words: np.ndarray, previous: np.ndarray, n: np.ndarray, tokens: int) -> dict:
+def _trie(
+    shard: int, words: np.ndarray, previous: np.ndarray, n: np.ndarray, tokens: int, frequent: dict[int, int]
+) -> dict:
     """One shard as Elias-Fano levels; ``n`` counts each (word, previous word) and pairs may repeat."""
     known, word = np.unique(words, return_inverse=True)
     key = word << CONTEXT_BITS | previous
@@ -157,7 +162,8 @@ def _trie(shard: int, words: np.ndarray, previous: np.ndarray, n: np.ndarray, to
     owner = pairs >> CONTEXT_BITS
     totals = np.bincount(owner, counts, minlength=len(known)).astype(np.int64)
     pointers = np.cumsum(np.bincount(owner, minlength=len(known)))
-    terms = np.log(counts + PRIOR * totals[owner] / (tokens + 1))
+    everywhere = np.array([frequent.get(w, n) for w, n in zip(known.tolist(), totals.tolist())])
+    terms = np.log(counts + PRIOR * everywhere[owner] / (tokens + 1))
     levels = {
         "word": Sorted.encode(known, 1 << 63),
         "pointer": Sorted.encode(pointers, len(pairs) + 1),
@@ -178,7 +184,8 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     """
     spark = docs.sparkSession
     texts = _texts(docs, F.lit(0).cast("long"), text)
-    tokens, size, spread = _frequent_words(texts)
+    tokens, size, frequent = _frequent_words(texts)
+    spread = np.array(sorted(frequent), np.int64)
     layout = Layout(1 + size // SHARD_BYTES, spread)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,9 +204,9 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
                 yield pa.RecordBatch.from_arrays(columns, ["shard", "words", "fan", "previous", "n"])
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
-        read = lambda name, kind: np.frombuffer(b"".join(frame[name]), kind)
-        words = np.repeat(read("words", np.int64), read("fan", np.int32))
-        row = _trie(int(frame["shard"].iloc[0]), words, read("previous", np.uint32).astype(np.int64), read("n", np.int32), tokens)
+        kinds = {"words": np.int64, "fan": np.int32, "previous": np.uint32, "n": np.int32}
+        words, fan, previous, n = (np.frombuffer(b"".join(frame[name]), kind) for name, kind in kinds.items())
+        row = _trie(int(frame["shard"].iloc[0]), np.repeat(words, fan), previous.astype(np.int64), n, tokens, frequent)
         return pd.DataFrame([row])
 
     pairs = texts.mapInArrow(count, "shard int, words binary, fan binary, previous binary, n binary")
@@ -211,11 +218,13 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
             for row in batch.to_pylist():
                 words, counts = _words(row)
                 at, found = words.successor(spread)
-                out = [(-1, row["n_words"] - int(found.sum())), *zip(spread[found].tolist(), counts[at[found]].tolist())]
+                alone = (-1, row["n_words"] - int(found.sum()))
+                out = [alone, *zip(spread[found].tolist(), counts[at[found]].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["word", "n"])
 
     level = spark.read.parquet(path).select("n_words", "word_bits", "word_low", "word_high", "counts")
-    totals = {r.word: r.n for r in level.mapInArrow(shared, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    counted = level.mapInArrow(shared, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    totals = {r.word: r.n for r in counted.collect()}
     alone = totals.pop(-1, 0)
     return LanguageModel(path, layout.shards, tokens, alone + len(totals), totals)
 
@@ -238,7 +247,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
     layout = Layout(model.shards, np.array(sorted(model.spread), np.int64))
     spread_counts = np.array([model.spread[w] for w in layout.spread.tolist()], np.int64)
     tokens, prior = model.tokens, PRIOR
-    rows = docs.select(F.col(key).alias("_id"), F.xxhash64(F.col(key), F.col(text)).alias("key"), F.col(text).alias("text"))
+    body = F.col(text)
+    rows = docs.select(F.col(key).alias("_id"), F.xxhash64(F.col(key), body).alias("key"), body.alias("text"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, lengths, words, previous, hashes in _rings(batches):
@@ -252,12 +262,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
                 mine = slice(edges[k], edges[k + 1])
                 distinct, fan = _by_word(word[mine])
                 here, place = np.unique(document[mine], return_inverse=True)
-                parts = (distinct, fan, (before[mine] & 0xFFFFFFFF).astype(np.uint32), place.astype(np.uint16), np.array(keys)[here])
+                before_bits = (before[mine] & 0xFFFFFFFF).astype(np.uint32)
+                parts = (distinct, fan, before_bits, place.astype(np.uint16), np.array(keys)[here])
                 columns = [pa.array([k], pa.int32()), *(pa.array([p.tobytes()], pa.binary()) for p in parts)]
                 yield pa.RecordBatch.from_arrays(columns, ["shard", "words", "fan", "previous", "place", "keys"])
 
     def answer(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        level = None
+        level, names = None, ["key", "n_tokens", "n_known", "base", "score"]
         if len(stored):
             row = stored.iloc[0]
             words, totals = _words(row)
@@ -275,7 +286,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
                 words, totals, pairs, terms = level
                 at, known = words.successor(word)
                 n[known] = totals[at[known]]
-                targets = np.repeat(at, fan) << CONTEXT_BITS | np.frombuffer(request.previous, np.uint32).astype(np.int64)
+                before = np.frombuffer(request.previous, np.uint32).astype(np.int64)
+                targets = np.repeat(at, fan) << CONTEXT_BITS | before
                 seen = np.flatnonzero(np.repeat(known, fan))
                 where, equal = pairs.successor(targets[seen])
                 term[seen[equal]] = LOWEST + STEP * terms[where[equal]]
@@ -284,9 +296,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
                 n = np.where(layout.spread[slot] == word, spread_counts[slot], n)
             unseen = np.repeat(np.log(prior * np.maximum(n, 1) / (tokens + 1)), fan)
             score = np.where(np.isnan(term), unseen, term) - np.repeat(np.log(n + prior), fan)
-            sums = [np.bincount(place, w, len(keys)) for w in (None, np.repeat(n > 0, fan), np.repeat(np.log10(n + 1), fan), score)]
-            out.append(pd.DataFrame(dict(zip(("key", "n_tokens", "n_known", "base", "score"), (keys, *sums)))))
-        frame = pd.concat(out) if out else pd.DataFrame(columns=["key", "n_tokens", "n_known", "base", "score"])
+            weights = (None, np.repeat(n > 0, fan), np.repeat(np.log10(n + 1), fan), score)
+            sums = (np.bincount(place, w, len(keys)) for w in weights)
+            out.append(pd.DataFrame(dict(zip(names, (keys, *sums)))))
+        frame = pd.concat(out) if out else pd.DataFrame(columns=names)
         return frame.groupby("key", as_index=False).sum().astype({"n_tokens": "int64", "n_known": "int64"})
 
     requests = rows.select("key", F.col("text").cast("binary")).mapInArrow(

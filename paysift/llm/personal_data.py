@@ -42,9 +42,9 @@ LOOSE = (
 )
 CONTEXT_CHARS = 24
 FEATURES = {
-    "chars": lambda s: F.length(s.found),
+    "chars": lambda s: F.length(F.translate(s.found, "+", "")),
     "digits": lambda s: F.length(digits_of(s.found)),
-    "groups": lambda s: F.size(F.split(s.found, "[^0-9]+")),
+    "groups": lambda s: F.regexp_count(s.found, F.lit("[0-9]+")),
     "dots": lambda s: F.length(s.found) - F.length(F.translate(s.found, ".", "")),
     "hyphens": lambda s: F.length(s.found) - F.length(F.translate(s.found, "-", "")),
     "spaces": lambda s: F.length(s.found) - F.length(F.translate(s.found, " ", "")),

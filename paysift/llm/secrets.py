@@ -1,10 +1,10 @@
 """Secrets in texts: fixed patterns, plus strings that pass for random in a battery of tests.
 
 Keys and tokens are drawn at random from an alphabet; words, names and paths
-are not.  Every long unbroken string gets an inferred encoding and three
-tests against "drawn uniformly from that alphabet": a chi-squared test of how
-its symbols spread, a runs test, and a serial-correlation test.  Their
-p-values are combined (Fisher's method).
+are not.  Every long unbroken string gets an inferred encoding and a battery
+of tests against "drawn uniformly from that alphabet": chi-squared tests of how
+its symbols spread and of how letters, digits and signs mix, a runs test, and a
+serial-correlation test.  Their p-values are combined (Fisher's method).
 
 Strings are dismissed where randomness is rejected.  The rejections of one
 length class are controlled together over the whole corpus
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,9 +93,22 @@ def randomness(string: str) -> float:
     centred = codes - (size - 1) / 2
     scale = (size * size - 1) / 12
     serial = _two_sided(float((centred[1:] * centred[:-1]).sum()) / (scale * math.sqrt(n - 1)))
-    total = -2 * sum(math.log(max(p, 1e-300)) for p in (spread, changes, serial))
-    half = total / 2
-    return math.exp(-half) * (1 + half + half * half / 2)
+
+    shares = Counter(map(_sort_of, alphabet))
+    drawn = Counter(map(_sort_of, string))
+    if len(shares) > 1:
+        expected = {sort: n * k / size for sort, k in shares.items()}
+        off = sum((drawn[sort] - e) ** 2 / e for sort, e in expected.items())
+        mixture = chi_squared_tail(off, len(shares) - 1)
+    else:
+        mixture = 1.0
+    half = -sum(math.log(max(p, 1e-300)) for p in (spread, mixture, changes, serial))
+    return math.exp(-half) * (1 + half + half**2 / 2 + half**3 / 6)
+
+
+def _sort_of(symbol: str) -> str:
+    """Digits, capitals, small letters or signs."""
+    return "0" if symbol.isdigit() else "A" if symbol.isupper() else "a" if symbol.islower() else "+"
 
 
 def _holds_run(raw: bytes, symbols: bytes, length: int) -> bool:
