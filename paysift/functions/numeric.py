@@ -22,6 +22,11 @@ def money_sum(c: Column) -> Column:
     return F.sum(money(c))
 
 
+def money_count(c: Column) -> Column:
+    """Number of amounts that ``money_sum`` adds up, as an aggregate: neither NULL nor NaN."""
+    return F.count(money(c))
+
+
 def exact_mean(total: Column, n: Column, places: int | None = None) -> Column:
     """``total / n`` from an exact decimal total, optionally rounded half up, as a double."""
     q = total.cast(MEAN_NUMERATOR_TYPE) / n.cast("decimal(20,0)")

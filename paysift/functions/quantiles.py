@@ -41,7 +41,8 @@ def exact_quantiles(
     (position in ``probs``), ``n`` (non-NULL values in the group) and
     ``quantile``.  Groups without non-NULL values are absent.  A group key may
     be NULL; it is one group.  The bracket table holds one row per group and
-    probability, and it is broadcast only after its size is checked.
+    probability; it is broadcast only where the caller vouches for few groups
+    (``bounded_groups``), otherwise adaptive execution picks the join.
     """
     g = list(group_cols)
     data = (
@@ -74,12 +75,10 @@ def exact_quantiles(
             )
         ),
     )
-    from paysift.operators.joins import join_checked, join_small
+    from paysift.operators.joins import join_small
 
-    if not g or bounded_groups:
-        joined = join_small(data, F.broadcast(brackets), g) if g else data.crossJoin(F.broadcast(brackets))
-    else:
-        joined = join_checked(data, brackets, g)
+    bounded = not g or bounded_groups
+    joined = join_small(data, F.broadcast(brackets) if bounded else brackets, g)
     cand = joined.where(F.col("_t") <= F.col("_hi")).select(
         *g, "_i", "_p", "_n", F.when(F.col("_t") >= F.col("_lo"), F.col("_v")).alias("_cv")
     )
@@ -88,7 +87,7 @@ def exact_quantiles(
     # range-partitioned pieces rather than one task per (group, probability).
     from paysift.operators.prefix import running_totals
 
-    ranked = running_totals(counts, [*g, "_i"], [F.col("_cv").asc_nulls_first()], {"_c": "_cum"}, few_groups=True)
+    ranked = running_totals(counts, [*g, "_i"], [F.col("_cv").asc_nulls_first()], {"_c": "_cum"}, few_groups=bounded)
     target = F.col("_p") * F.col("_n")
     out = ranked.groupBy(*g, "_i", "_n", "_p").agg(
         F.min(F.when((F.col("_cum") >= target) & F.col("_cv").isNotNull(), F.col("_cv"))).alias("_q"),
@@ -106,5 +105,6 @@ def exact_quantiles(
 
 
 def approx_quantiles(values: Column, probs: Sequence[float], accuracy: int = 10_000) -> Column:
-    """Array of approximate quantiles; rank error at most ``n / accuracy``."""
-    return F.percentile_approx(values, list(probs), accuracy)
+    """Array of approximate quantiles; rank error at most ``n / accuracy``, NaN above every number."""
+    found = F.percentile_approx(F.nanvl(values.cast("double"), F.lit(INF)), list(probs), accuracy)
+    return F.transform(found, lambda q: F.when(q == INF, F.lit(float("nan"))).otherwise(q))

@@ -34,28 +34,3 @@ def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str =
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``."""
     return df.crossJoin(F.broadcast(one_row))
-
-
-# Largest side table, in rows, that ``join_checked`` ships to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def join_checked(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join to an aggregate side table that is materialised once and broadcast only if small.
-
-    The side table is checkpointed (so counting it does not recompute it),
-    counted, and broadcast when it has at most ``limit`` rows; otherwise the
-    join shuffles both sides on the keys.
-    """
-    from paysift.session import lineage_cut
-
-    side = lineage_cut(small)
-    keys = list(keys)
-    if not keys:
-        if side.count() > limit:
-            raise ValueError("a keyless side table must be small")
-        return big.crossJoin(F.broadcast(side))
-    if side.count() <= limit:
-        side = F.broadcast(side)
-    return join_small(big, side, keys, how)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import QuantileDiscretizer, UnivariateFeatureSelector, VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
@@ -187,38 +187,53 @@ def fold_column(df: DataFrame, folds: int = 3, seed: int = 42, id_cols: Sequence
     return df.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols]), F.lit(folds)).cast("int"))
 
 
-def tune_classifier(train: DataFrame, stages: Sequence | None = None, folds: int = 3, seed: int = 42,
+def chosen_inputs(train: DataFrame, k: int = 10, cols: Sequence[str] = MODEL_INPUTS) -> list[str]:
+    """The ``k`` low-cardinality inputs most dependent on the label, best first, then all continuous ones."""
+    kinds = {r["feature"]: r["kind"] for r in feature_kinds(train, cols).collect()}
+    coarse = [c for c in cols if kinds[c] == "categorical"]
+    # The kinds come from estimated counts, so the exact count may lie a little above the limit.
+    scores = chi_square_scores(train, coarse, max_distinct=200) if coarse else None
+    best = chi_square_select(scores, k, coarse).orderBy("rank").collect() if coarse else []
+    return [r["feature"] for r in best] + [c for c in cols if kinds[c] == "continuous"]
+
+
+def tune_classifier(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, folds: int = 3, seed: int = 42,
                     id_cols: Sequence[str] = ("txn_id",), parallelism: int = 4, label: str = LABEL):
     """Cross-validate the weighted classifier over the regularisation grid.
 
-    Returns the fitted ``CrossValidatorModel`` (refitted on all rows with the
-    best setting) and a DataFrame with one row per grid point: ``regParam``,
-    ``elasticNetParam``, ``avg_auc`` and ``chosen``.
+    The inputs are assembled once; every fit then reads one persisted table of
+    vector, label, weight and fold.  Returns the model refitted on all rows with
+    the best setting (it takes the plain input columns) and a DataFrame with one
+    row per grid point: ``regParam``, ``elasticNetParam``, ``avg_auc`` (exact) and
+    ``chosen``.
     """
-    if stages is None:
-        pipeline = assembled_classifier(label=label)
-        lr = pipeline.getStages()[-1]
-        stages = pipeline.getStages()
-    else:
-        stages = list(stages)
-        lr = stages[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).addGrid(lr.elasticNetParam, ELASTIC_NET_PARAMS).build()
-    evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    cv = CrossValidator(
-        estimator=Pipeline(stages=list(stages)), estimatorParamMaps=grid, evaluator=evaluator,
+    assembler, regression = assembled_classifier(inputs, label).getStages()
+    grid = (
+        ParamGridBuilder()
+        .addGrid(regression.regParam, REG_PARAMS)
+        .addGrid(regression.elasticNetParam, ELASTIC_NET_PARAMS)
+        .build()
+    )
+    evaluator = BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC", numBins=0)
+    search = CrossValidator(
+        estimator=regression, estimatorParamMaps=grid, evaluator=evaluator,
         numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed,
     )
-    data = fold_column(train, folds, seed, id_cols)
-    cv_model = cv.fit(data)
-    metrics = list(cv_model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    rows = [
-        (float(pm[lr.regParam]), float(pm[lr.elasticNetParam]), float(metrics[i]), i == best)
-        for i, pm in enumerate(grid)
-    ]
-    spark = train.sparkSession
-    table = spark.createDataFrame(rows, "regParam double, elasticNetParam double, avg_auc double, chosen boolean")
-    return cv_model, table
+    rows = assembler.transform(fold_column(train, folds, seed, id_cols)).select("features", label, "weight", "fold")
+    rows = rows.persist()
+    try:
+        found = search.fit(rows)
+    finally:
+        rows.unpersist()
+    best = max(range(len(grid)), key=lambda i: (found.avgMetrics[i], -i))
+    table = train.sparkSession.createDataFrame(
+        [
+            (float(point[regression.regParam]), float(point[regression.elasticNetParam]), float(auc), i == best)
+            for i, (point, auc) in enumerate(zip(grid, found.avgMetrics))
+        ],
+        "regParam double, elasticNetParam double, avg_auc double, chosen boolean",
+    )
+    return PipelineModel([assembler, found.bestModel]), table
 
 
 def score(model, df: DataFrame, keep: Sequence[str] = ("txn_id", LABEL)) -> DataFrame:
@@ -230,31 +245,3 @@ def score(model, df: DataFrame, keep: Sequence[str] = ("txn_id", LABEL)) -> Data
         vector_to_array(F.col("probability")).alias("probability"),
         F.col("prediction").cast("double").alias("prediction"),
     )
-
-
-def selection_stages(categorical: Sequence[str], continuous: Sequence[str], label: str = LABEL, k: int = 10,
-                     weight: str = "weight") -> list:
-    """Stages that keep the ``k`` best categorical inputs by chi-square and append the continuous ones."""
-    stages: list = []
-    final_inputs: list[str] = []
-    if categorical:
-        stages.append(VectorAssembler(inputCols=list(categorical), outputCol="cat_features"))
-        stages.append(
-            UnivariateFeatureSelector(
-                featuresCol="cat_features", outputCol="selected_cat_features", labelCol=label,
-                selectionMode="numTopFeatures",
-            )
-            .setFeatureType("categorical")
-            .setLabelType("categorical")
-            .setSelectionThreshold(min(k, len(categorical)))
-        )
-        final_inputs.append("selected_cat_features")
-    final_inputs += list(continuous)
-    stages.append(VectorAssembler(inputCols=final_inputs, outputCol="final_features"))
-    stages.append(
-        LogisticRegression(
-            featuresCol="final_features", labelCol=label, weightCol=weight, maxIter=100, tol=1e-6,
-            standardization=True, fitIntercept=True,
-        )
-    )
-    return stages

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.numeric import day_of_week, exact_mean, hour_of_day, money_sum, percent_text
+from paysift.functions.numeric import day_of_week, exact_mean, hour_of_day, money_count, money_sum, percent_text
 from paysift.functions.quantiles import approx_quantiles, exact_quantiles
 from paysift.operators.joins import join_small, with_scalars
 from paysift.schemas import BUSINESS_COLUMNS, CORRELATION_COLUMNS, LABEL, OUTLIER_COLUMNS, RISKY_TYPES
@@ -32,7 +32,7 @@ def general_stats(df: DataFrame, label: str = LABEL, value: str = "amount") -> D
         F.count(F.lit(1)).alias("total_rows"),
         F.sum(label).cast("bigint").alias("fraud_rows"),
         money_sum(v).alias("_total"),
-        F.count(v).alias("_n"),
+        money_count(v).alias("_n"),
         F.min(v).alias("min_amount"),
         F.max(v).alias("max_amount"),
         F.stddev_samp(v).alias("_std"),
@@ -103,7 +103,7 @@ def type_stats(df: DataFrame, key: str = "type", label: str = LABEL, value: str
         F.count(F.lit(1)).alias("total_count"),
         F.sum(label).cast("bigint").alias("fraud_count"),
         money_sum(F.col(value)).alias("_total"),
-        F.count(value).alias("_n"),
+        money_count(F.col(value)).alias("_n"),
     )
     return agg.select(
         key, "total_count", "fraud_count", exact_mean(F.col("_total"), F.col("_n")).alias("mean_amount")
@@ -118,7 +118,7 @@ def value_behavior(df: DataFrame, label: str = LABEL, value: str = "amount", exa
         F.min(v).cast("double").alias("min_amount"),
         F.max(v).cast("double").alias("max_amount"),
         money_sum(v).alias("_total"),
-        F.count(v).alias("_n"),
+        money_count(v).alias("_n"),
         F.stddev_samp(v).alias("std_dev"),
         *([] if exact else [approx_quantiles(v, QUARTILES).alias("_q")]),
     )
@@ -158,7 +158,7 @@ def fraud_by_hour(df: DataFrame, label: str = LABEL) -> DataFrame:
     agg = (
         _fraud_rows(df, label)
         .groupBy(hour_of_day(F.col("step")).alias("hour_of_day"))
-        .agg(F.count(F.lit(1)).alias("fraud_count"), money_sum(F.col("amount")).alias("_total"), F.count("amount").alias("_n"))
+        .agg(F.count(F.lit(1)).alias("fraud_count"), money_sum(F.col("amount")).alias("_total"), money_count(F.col("amount")).alias("_n"))
     )
     return agg.select(
         "hour_of_day",
@@ -197,7 +197,7 @@ def fraud_by_step(df: DataFrame, label: str = LABEL) -> DataFrame:
     agg = (
         _fraud_rows(df, label)
         .groupBy(F.col("step").cast("int").alias("step"))
-        .agg(F.count(F.lit(1)).alias("fraud_count"), money_sum(F.col("amount")).alias("_total"), F.count("amount").alias("_n"))
+        .agg(F.count(F.lit(1)).alias("fraud_count"), money_sum(F.col("amount")).alias("_total"), money_count(F.col("amount")).alias("_n"))
     )
     return agg.select(
         "step",
@@ -235,7 +235,7 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str] = OUTLIER_COLUMNS, k: float
     else:
         one = df.agg(
             *[
-                F.percentile_approx(F.col(c).cast("double"), [0.25, 0.75], 10_000).alias(f"{c}__a")
+                approx_quantiles(F.col(c), [0.25, 0.75]).alias(f"{c}__a")
                 for c in cols
             ]
         ).select(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.numeric import flag, money_sum
+from paysift.functions.numeric import flag, money_count, money_sum
 from paysift.schemas import LABEL, USER_FEATURE_COLUMNS
 
 
@@ -19,7 +19,7 @@ def user_features(silver: DataFrame, key: str = "nameOrig", label: str = LABEL,
     agg = silver.groupBy(F.col(key).alias("user_id")).agg(
         F.count(F.lit(1)).alias("txn_count"),
         money_sum(F.col(value)).alias("_total"),
-        F.count(value).alias("_n"),
+        money_count(F.col(value)).alias("_n"),
         F.sum(label).cast("bigint").alias("fraud_count"),
     )
     total = F.col("_total").cast("double")

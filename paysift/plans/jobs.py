@@ -101,22 +101,19 @@ def train_fraud_model(
     """
     spark = feature_table.sparkSession
     ids = list(id_cols) if id_cols is not None else features.feature_order_columns(feature_table)
-    split = model.split_by_time(features.risky_only(feature_table), ratio).persist(StorageLevel.MEMORY_AND_DISK)
+    needed = dict.fromkeys([*ids, *model.MODEL_INPUTS, LABEL, "step", "type"])
+    narrow = features.risky_only(feature_table).select(*needed)
+    split = model.split_by_time(narrow, ratio).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = model.class_weights(split.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+        train = model.class_weights(split.where(F.col("split") == "train"))
         test = split.where(F.col("split") == "test").withColumn("weight", F.lit(1.0))
-        kinds = {r["feature"]: r["kind"] for r in model.feature_kinds(train).collect()}
-        categorical = [c for c in model.MODEL_INPUTS if kinds[c] == "categorical"]
-        continuous = [c for c in model.MODEL_INPUTS if kinds[c] == "continuous"]
-        stages = model.selection_stages(categorical, continuous)
-        cv_model, grid = model.tune_classifier(train, stages, id_cols=ids, parallelism=parallelism)
-        best = cv_model.bestModel
+        inputs = model.chosen_inputs(train)
+        best, grid = model.tune_classifier(train, inputs, id_cols=ids, parallelism=parallelism)
         layers.save_model(best, model_path)
         scored = model.score(best, test, keep=(LABEL,))
         summary = evaluation.evaluation_summary(scored)
         chosen = grid.where(F.col("chosen")).select("regParam", "elasticNetParam")
         row = with_scalars(summary, chosen).collect()
-        train.unpersist()
     finally:
         split.unpersist()
     schema = T.StructType(list(METRICS_SCHEMA.fields) + [T.StructField("regParam", T.DoubleType()), T.StructField("elasticNetParam", T.DoubleType())])
@@ -163,7 +160,7 @@ def run_batch_jobs(spark: SparkSession, raw: DataFrame, root: str, ingest_at=Non
         return state["bronze"].count()
 
     def silver():
-        state["silver"] = bronze_to_silver(state["bronze"], f"{root}/silver/transaction_clean")
+        state["silver"] = bronze_to_silver(state["bronze"], f"{root}/silver/transactions")
         return state["silver"].count()
 
     def feats():
@@ -174,7 +171,7 @@ def run_batch_jobs(spark: SparkSession, raw: DataFrame, root: str, ingest_at=Non
         return profile_silver(state["silver"], f"{root}/silver-eda-reports").count()
 
     def train():
-        result, _ = train_fraud_model(state["features"], f"{root}/models/final_fraud_model", f"{root}/models/metrics")
+        result, _ = train_fraud_model(state["features"], f"{root}/models/fraud_classifier", f"{root}/models/metrics")
         return result.count()
 
     def users():

@@ -13,7 +13,7 @@ import hashlib
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.operators import clean, evaluation, features, model, profile, risk
@@ -52,7 +52,7 @@ def _risky(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _features(spark: SparkSession, data_dir: str, name: str = "features") -> DataFrame:
     """The feature table, written once and read back, since model steps scan it several times."""
-    return jobs.build_transaction_features(_typed(spark, data_dir), f"{_root(spark, name, data_dir)}/features")
+    return jobs.build_transaction_features(_typed(spark, data_dir), fresh_dir(spark, name))
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,15 +309,8 @@ def user_risk_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows upserted into the current per-account table, latest snapshot winning."""
-    path = f"{_root(spark, 'latest_user_features', data_dir)}/current"
-    current = None
-    try:
-        current = layers.read_layer(spark, path)
-        current.schema
-    except Exception:
-        current = None
-    merged = lineage_cut(risk.upsert_latest(current, _rollups(spark, data_dir)))
-    layers.write_layer(merged, path)
+    path = fresh_dir(spark, "latest_user_features")
+    layers.write_layer(risk.upsert_latest(None, _rollups(spark, data_dir)), path)
     return layers.read_layer(spark, path)
 
 
@@ -427,29 +420,29 @@ def _trained(spark: SparkSession, data_dir: str, name: str):
     root = _root(spark, name, data_dir)
     feats = _features(spark, data_dir, name)
     result, fitted = jobs.train_fraud_model(feats, f"{root}/model", f"{root}/metrics")
-    return feats, result, f"{root}/model"
+    return feats, result, f"{root}/model", fitted
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, tune, save and evaluate the fraud classifier; metrics and chosen settings."""
-    _, result, _ = _trained(spark, data_dir, "train_fraud_model")
+    _, result, _, _ = _trained(spark, data_dir, "train_fraud_model")
     return result
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out transactions scored by the trained classifier."""
-    feats, _, path = _trained(spark, data_dir, "score_transactions")
+    feats, _, path, _ = _trained(spark, data_dir, "score_transactions")
     test = model.split_by_time(feats, exact=False).where(F.col("split") == "test").withColumn("weight", F.lit(1.0))
     return model.score(layers.load_model(path), test)
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tuned classifier saved and reloaded; the reloaded model's stages and its agreement on test rows."""
-    feats, _, path = _trained(spark, data_dir, "save_and_reload_model")
+    """The tuned classifier saved and reloaded; the reloaded model's stages and its agreement with the model in memory."""
+    feats, _, path, fitted = _trained(spark, data_dir, "save_and_reload_model")
     reloaded = layers.load_model(path)
     test = model.split_by_time(feats, exact=False).where(F.col("split") == "test").withColumn("weight", F.lit(1.0))
     first = model.score(reloaded, test).select("txn_id", F.col("probability")[1].alias("p1"), "prediction")
-    again = model.score(layers.load_model(path), test).select(
+    again = model.score(fitted, test).select(
         "txn_id", F.col("probability")[1].alias("p1b"), F.col("prediction").alias("predb")
     )
     agree = first.join(again, "txn_id").agg(
@@ -473,13 +466,12 @@ def incremental_silver_merge(spark: SparkSession, data_dir: str, batches: int =
     from paysift.streaming.silver_store import SilverStore, merge_landed_files
 
     raw = _raw(spark, data_dir)
-    order = raw.groupBy("src_file").agg(F.min("landed_at").alias("t")).orderBy("t", "src_file")
-    files = [r[0] for r in order.collect()]
+    landed = raw.groupBy("src_file").agg(F.min("landed_at").alias("t"))
+    files = lineage_cut(landed.withColumn("part", F.ntile(batches).over(Window.orderBy("t", "src_file"))))
     store = SilverStore(spark, fresh_dir(spark, "incremental_silver_merge"))
-    size = max(1, -(-len(files) // batches))
-    for i in range(0, len(files), size):
-        merge_landed_files(store, raw, files[i:i + size])
-    return merge_landed_files(store, raw, files)
+    for part in range(1, batches + 1):
+        merge_landed_files(store, raw, files.where(F.col("part") == part).select("src_file"))
+    return merge_landed_files(store, raw)
 
 
 def incremental_features_append(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
@@ -493,13 +485,12 @@ def incremental_features_append(spark: SparkSession, data_dir: str, hours: int =
     typed = _typed(spark, data_dir)
     top = typed.agg(F.max("step")).first()[0] or 0
     appender = FeatureAppender(spark, fresh_dir(spark, "incremental_features_append"))
-    bounds = list(range(hours, top + hours, hours))
     lo = None
-    for hi in bounds[:-1]:
+    for hi in range(hours, top, hours):
         appender.append(typed, lo, hi)
         lo = hi
     appender.append(typed, lo, None)
-    appender.append(typed, None, bounds[0])
+    appender.append(typed, None, hours)
     return appender.features().select(
         "txn_id", "step", "type", "amount", "nameOrig", "nameDest", LABEL,
         "orig_prev_step", "orig_delta_step", "dest_prev_step", "dest_delta_step",

@@ -44,13 +44,14 @@ class FeatureAppender:
         hi_txt = "max" if hi is None else f"{hi:010d}"
         return f"{lo_txt}_{hi_txt}"
 
-    def finished(self) -> list[str]:
-        """Ids of finished ranges, in step order."""
+    def last_finished(self) -> tuple[str, int | None] | None:
+        """Id and last step of the finished range that reaches furthest (None: to the end)."""
         path = f"{self.root}/ranges"
         if not has_data_files(self.spark, path):
-            return []
+            return None
         df = self.spark.read.schema(RANGE_SCHEMA).option("basePath", path).parquet(path)
-        return [r[0] for r in df.select("range").orderBy(F.col("hi").asc_nulls_last()).collect()]
+        last = df.orderBy(F.col("hi").desc_nulls_first()).first()
+        return last["range"], last["hi"]
 
     def _state(self, range_id: str | None, part: str) -> DataFrame | None:
         if range_id is None:
@@ -63,12 +64,17 @@ class FeatureAppender:
         return self.spark.read.option("basePath", path).parquet(path).drop("range")
 
     def append(self, transactions: DataFrame, lo: int | None, hi: int | None) -> None:
-        """Add the feature rows of steps in (lo, hi] (lo None: from the start, with NULL steps; hi None: no end)."""
+        """Add the feature rows of steps in (lo, hi] (lo None: from the start, with NULL steps; hi None: no end).
+
+        Steps that finished ranges cover are left out, however those ranges were cut.
+        """
+        last = self.last_finished()
+        previous, covered = last or (None, None)
+        if last is not None:
+            if covered is None or (hi is not None and hi <= covered):
+                return
+            lo = covered if lo is None else max(lo, covered)
         rid = self.range_id(lo, hi)
-        done = self.finished()
-        if rid in done:
-            return
-        previous = done[-1] if done else None
         step = F.col("step")
         cond = F.lit(True)
         if lo is not None:

@@ -76,3 +76,10 @@ def test_cast_failures_reconcile(spark, data_dirs):
     for c, r in counts.items():
         assert r["raw_nulls"] + r["cast_failures"] == nulls[c]
     assert counts["amount"]["cast_failures"] > 0
+
+
+def test_number_literals_of_programming_languages_are_not_numbers(spark):
+    for text, value in (("1d", None), ("2.5F", None), ("0x1p3", None), ("1e", None), (".5", 0.5), ("-3.", -3.0), ("+1E2", 100.0)):
+        line = list(LINE)
+        line[2] = text
+        assert conform_transactions(raw(spark, [line])).first()["amount"] == value, text

@@ -122,3 +122,31 @@ def test_ordered_reports(spark, data_dirs):
     tc = [r["correlation"] for r in queries.target_correlation(spark, data_dirs["sf0.01"]).collect()]
     finite = [c for c in tc if c is not None]
     assert finite == sorted(finite, reverse=True)
+
+
+def test_missing_and_nan_amounts_count_in_neither_sum_nor_mean(spark):
+    from helpers import typed_rows
+    from paysift.operators import profile
+    from paysift.operators.risk import user_features
+
+    amounts = [float("nan"), 10.0, None, 20.5]
+    rows = typed_rows(spark, [(k, 1, "TRANSFER", a, "C1", "C2", 1) for k, a in enumerate(amounts)])
+    assert profile.general_stats(rows).first()["avg_amount"] == 15.25
+    assert profile.type_stats(rows).first()["mean_amount"] == 15.25
+    assert profile.value_behavior(rows).first()["mean_amount"] == 15.25
+    assert profile.fraud_by_hour(rows).first()["avg_fraud_amount"] == 15.25
+    user = user_features(rows).first()
+    assert (user["txn_count"], user["total_amount"], user["avg_amount"]) == (4, 30.5, 15.25)
+
+
+def test_quartiles_rank_nan_above_every_number(spark):
+    import math
+
+    from helpers import typed_rows
+    from paysift.operators import profile
+
+    amounts = [float(k) for k in range(1, 9)] + [float("nan")] * 8
+    rows = typed_rows(spark, [(k, 1, "TRANSFER", a, "C1", "C2", 0) for k, a in enumerate(amounts)])
+    for exact in (False, True):
+        r = profile.value_behavior(rows, exact=exact).first()
+        assert (r["q1_25pct"], r["median_50pct"]) == (4.0, 8.0) and math.isnan(r["q3_75pct"])

@@ -100,12 +100,55 @@ def test_silver_and_downstream_streams_match_batch(spark, tmp_path):
     assert late["dest_amount_sum_24h"] == 62.5 and late["dest_tx_count_1h"] == 0
 
 
+def test_replayed_batch_changes_no_downstream_count(spark, tmp_path):
+    root = str(tmp_path)
+    silver = lambda landing: jobs.start_silver_stream(spark, landing, f"{root}/silver", f"{root}/ck/silver")
+    downstream = [
+        lambda landing: jobs.start_fraud_by_hour_stream(spark, f"{root}/silver", f"{root}/report", f"{root}/ck/report"),
+        lambda landing: jobs.start_user_features_stream(spark, f"{root}/silver", f"{root}/users", f"{root}/ck/users"),
+        lambda landing: jobs.start_dest_step_totals_stream(spark, f"{root}/silver", f"{root}/dest", f"{root}/ck/dest"),
+    ]
+    read = lambda: [
+        sorted(map(str, table.collect()))
+        for table in (
+            jobs.read_fraud_by_hour(spark, f"{root}/report"),
+            jobs.read_user_features(spark, f"{root}/users"),
+            jobs.dest_burst_features(spark, f"{root}/silver", f"{root}/dest"),
+        )
+    ]
+    run_waves(spark, root, [silver, *downstream])
+    before = read()
+    SilverStore(spark, f"{root}/silver").merge_lines(spark.createDataFrame(WAVES[0], RAW_SCHEMA), "s000000000000")
+    for start in downstream:
+        start("").awaitTermination()
+    assert read() == before
+
+
+def test_large_day_is_written_by_several_tasks(spark, tmp_path):
+    store = SilverStore(spark, str(tmp_path / "store"))
+    lines = spark.range(60_000).select(
+        *[F.sha1(F.col("id").cast("string")).alias(f.name) if f.name == "nameOrig" else F.lit("1").alias(f.name)
+          for f in RAW_SCHEMA.fields[:11]]
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        store.merge_lines(lines, "one-day")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert store.rows().count() == 60_000 and len(store.rows().inputFiles()) > 1
+
+
 def test_incremental_merge_skips_merged_files(spark, tmp_path):
     lines = all_lines(spark)
     store = SilverStore(spark, str(tmp_path / "store"))
-    merge_landed_files(store, lines, ["f3", "f4"])
-    merge_landed_files(store, lines, ["f1"])
-    merge_landed_files(store, lines, ["f1"])
+    names = lambda *files: spark.createDataFrame([(f,) for f in files], "src_file string")
+    merge_landed_files(store, lines, names("f3", "f4"))
+    merge_landed_files(store, lines, names("f1"))
+    merge_landed_files(store, lines, names("f1"))
+    assert {r.src_file for r in store.merged_files().collect()} == {"f1", "f3", "f4"}
+    # A batch that stopped before it was published does not count as merged.
+    store.record_files(names("f2"), "stopped")
+    assert {r.src_file for r in store.merged_files().collect()} == {"f1", "f3", "f4"}
     final = merge_landed_files(store, lines)
     assert same(final, batch_silver(spark))
     assert final.count() == final.distinct().count()
@@ -128,3 +171,18 @@ def test_feature_append_matches_full_build(spark, tmp_path):
         app.append(typed, lo, None)
         app.append(typed, None, cuts[0])
         assert same(app.features().select(*full.columns), full)
+
+
+def test_finished_steps_are_never_repeated(spark, tmp_path):
+    for top in (0, 100, 168, 169):
+        typed = typed_rows(spark, [(k, min(k, top), "TRANSFER", 1.0, "C1", "C2", 0) for k in range(0, 200, 9)])
+        app = FeatureAppender(spark, str(tmp_path / f"top-{top}"))
+        lo = None
+        for hi in range(168, top, 168):
+            app.append(typed, lo, hi)
+            lo = hi
+        app.append(typed, lo, None)
+        app.append(typed, None, 168)
+        app.append(typed, 50, 120)
+        full = transaction_features(typed)
+        assert same(app.features().select(*full.columns), full)
