@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, by a distributed positional inverted index.
 
-The documents are cut into segments of about a million words.  Each segment
+The documents are cut into segments of about half a million words.  Each segment
 stores, for every word in it, the sorted positions where the word stands
 (its postings).  A benchmark passage is looked up like a phrase in a search
 engine: take the passage's rarest word, shift its positions back to where the
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from paysift.llm.words import letter_words
 from paysift.session import fresh_dir
 
-SEGMENT_WORDS = 1 << 20
+SEGMENT_WORDS = 1 << 19
 #: Benchmark text looked up at once; a longer benchmark is looked up block by block.
 BLOCK_BYTES = 16 << 20
 INDEX_SCHEMA = (
@@ -48,11 +48,13 @@ MATCH_SCHEMA = (
 )
 
 
-def _segment(number: int, ids: list, texts: list[list[bytes]], gap: int) -> pa.RecordBatch:
-    """One index row.  Documents lie ``gap`` positions apart, so no passage reaches from one into the next."""
-    terms: dict[bytes, int] = {}
+def _segment(number: int, ids: list, texts: list[np.ndarray], terms: list[bytes], gap: int) -> pa.RecordBatch:
+    """One index row, from texts as term numbers.
+
+    Documents lie ``gap`` positions apart, so no passage reaches from one into the next.
+    """
     lengths = np.array([len(words) for words in texts], np.int64)
-    numbers = np.fromiter((terms.setdefault(w, len(terms)) for words in texts for w in words), np.int64, lengths.sum())
+    numbers = np.concatenate(texts)
     starts = np.concatenate([[0], np.cumsum(lengths + gap)])
     places = np.arange(len(numbers)) + np.repeat(np.arange(len(texts)) * gap, lengths)
     postings = np.sort(numbers << 32 | places)
@@ -61,7 +63,7 @@ def _segment(number: int, ids: list, texts: list[list[bytes]], gap: int) -> pa.R
             pa.array([number], pa.int64()),
             pa.array([ids], pa.list_(pa.int64())),
             pa.array([starts.astype(np.int32)], pa.list_(pa.int32())),
-            pa.array([list(terms)], pa.list_(pa.binary())),
+            pa.array([terms], pa.list_(pa.binary())),
             pa.array([np.bincount(numbers, minlength=len(terms)).astype(np.int32)], pa.list_(pa.int32())),
             pa.array([(postings & 0xFFFFFFFF).astype(np.int32).tobytes()], pa.binary()),
         ],
@@ -74,17 +76,18 @@ def build_index(docs: DataFrame, path: str, gap: int, doc_id: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
+        terms: dict[bytes, int] = {}
         for batch in batches:
             for key, body in zip(batch.column(0), batch.column(1)):
-                words = letter_words(body.as_py())
+                words = [terms.setdefault(word, len(terms)) for word in letter_words(body.as_py())]
                 ids.append(key.as_py())
-                texts.append(words)
+                texts.append(np.array(words, np.int64))
                 size += len(words) + gap
                 if size >= SEGMENT_WORDS:
-                    yield _segment(number, ids, texts, gap)
-                    number, ids, texts, size = number + 1, [], [], 0
+                    yield _segment(number, ids, texts, list(terms), gap)
+                    number, ids, texts, size, terms = number + 1, [], [], 0, {}
         if ids:
-            yield _segment(number, ids, texts, gap)
+            yield _segment(number, ids, texts, list(terms), gap)
 
     columns = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"))
     columns.mapInArrow(run, INDEX_SCHEMA).write.parquet(path)
