@@ -29,6 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -48,6 +49,8 @@ FREQUENT = 0.002
 CONTEXT_BITS = 32
 #: Quantised terms: steps of a natural logarithm from the smallest value on.
 STEP, LOWEST = 0.12, -12.0
+#: What a shard returns for each text of a request.
+SUMS = {"n_tokens": np.int32, "n_known": np.int32, "base": np.float64, "score": np.float64}
 MODEL_SCHEMA = (
     "shard int, n_words long, n_pairs long, word_bits int, word_low binary, word_high binary, counts binary, "
     "pointer_bits int, pointer_low binary, pointer_high binary, pair_bits int, pair_low binary, pair_high binary, "
@@ -251,7 +254,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
     rows = docs.select(F.col(key).alias("_id"), F.xxhash64(F.col(key), body).alias("key"), body.alias("text"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, lengths, words, previous, hashes in _rings(batches):
+        first = TaskContext.get().partitionId() << 32
+        for number, (keys, lengths, words, previous, hashes) in enumerate(_rings(batches), first):
             document = np.repeat(np.arange(len(keys), dtype=np.uint16), lengths)
             word, before = hashes[words], hashes[previous]
             shard = layout.shard(word, before)
@@ -264,11 +268,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
                 here, place = np.unique(document[mine], return_inverse=True)
                 before_bits = (before[mine] & 0xFFFFFFFF).astype(np.uint32)
                 parts = (distinct, fan, before_bits, place.astype(np.uint16), np.array(keys)[here])
-                columns = [pa.array([k], pa.int32()), *(pa.array([p.tobytes()], pa.binary()) for p in parts)]
-                yield pa.RecordBatch.from_arrays(columns, ["shard", "words", "fan", "previous", "place", "keys"])
+                blobs = [pa.array([p.tobytes()], pa.binary()) for p in parts]
+                columns = [pa.array([k], pa.int32()), pa.array([number], pa.int64()), *blobs]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "batch", "words", "fan", "previous", "place", "keys"])
 
     def answer(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        level, names = None, ["key", "n_tokens", "n_known", "base", "score"]
+        level = None
         if len(stored):
             row = stored.iloc[0]
             words, totals = _words(row)
@@ -297,19 +302,26 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
             unseen = np.repeat(np.log(prior * np.maximum(n, 1) / (tokens + 1)), fan)
             score = np.where(np.isnan(term), unseen, term) - np.repeat(np.log(n + prior), fan)
             weights = (None, np.repeat(n > 0, fan), np.repeat(np.log10(n + 1), fan), score)
-            sums = (np.bincount(place, w, len(keys)) for w in weights)
-            out.append(pd.DataFrame(dict(zip(names, (keys, *sums)))))
-        frame = pd.concat(out) if out else pd.DataFrame(columns=names)
-        return frame.groupby("key", as_index=False).sum().astype({"n_tokens": "int64", "n_known": "int64"})
+            sums = [np.bincount(place, w, len(keys)) for w in weights]
+            sums = [*(s.astype(np.int32) for s in sums[:2]), *(s.astype(np.float64) for s in sums[2:])]
+            out.append((request.batch, request.keys, *(s.tobytes() for s in sums)))
+        return pd.DataFrame(out, columns=["batch", "keys", *SUMS])
+
+    def total(answers: pd.DataFrame) -> pd.DataFrame:
+        kinds = {"keys": np.int64} | SUMS
+        frame = pd.DataFrame({name: np.frombuffer(b"".join(answers[name]), kind) for name, kind in kinds.items()})
+        return frame.rename(columns={"keys": "key"}).groupby("key", as_index=False).sum()
 
     requests = rows.select("key", F.col("text").cast("binary")).mapInArrow(
-        ask, "shard int, words binary, fan binary, previous binary, place binary, keys binary"
+        ask, "shard int, batch long, words binary, fan binary, previous binary, place binary, keys binary"
     )
     stored = spark.read.schema(MODEL_SCHEMA).parquet(model.path)
-    sums = requests.groupBy("shard").cogroup(stored.groupBy("shard")).applyInPandas(
-        answer, "key long, n_tokens long, n_known long, base double, score double"
+    answers = requests.groupBy("shard").cogroup(stored.groupBy("shard")).applyInPandas(
+        answer, "batch long, keys binary, n_tokens binary, n_known binary, base binary, score binary"
     )
-    sums = sums.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
+    # A batch gets back at most one entry for each of its tokens, so its answers are as bounded as the batch.
+    sums = answers.groupBy("batch").applyInPandas(total, "key long, n_tokens long, n_known long, base double, score double")
+    sums = sums.groupBy("key").agg(*[F.sum(c).alias(c) for c in SUMS])
     copies = rows.groupBy("key", "_id").agg(F.count("*").alias("copies"))
     each = copies.join(sums, "key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     n = (F.col("n_tokens") / F.col("copies")).cast("long")
