@@ -1,6 +1,8 @@
-"""Command line: run the batch chain or keep silver current from landing files.
+"""Command line: run the batch chain or one of its stages, or keep silver current from landing files.
 
     python -m paysift batch --landing 's3://bucket/landing/*.csv' --root s3://bucket/fraud
+    python -m paysift ingest --landing 's3://bucket/landing/*.csv' --root s3://bucket/fraud
+    python -m paysift clean --root s3://bucket/fraud      (then features, profile, train)
     python -m paysift stream-silver --landing 's3://bucket/landing/*' --root s3://bucket/fraud
 
 Session settings (master, memory, ``spark.checkpoint.dir``) come from
@@ -12,6 +14,9 @@ from __future__ import annotations
 import argparse
 import sys
 
+from paysift.plans.jobs import STAGES, run_batch_jobs, run_stage
+from paysift.sources.layers import read_raw_csv
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="paysift", description=__doc__.splitlines()[0])
@@ -19,6 +24,11 @@ def main(argv: list[str] | None = None) -> int:
     batch = sub.add_parser("batch", help="landed CSV lines -> bronze, silver, features, profile, model, gold")
     batch.add_argument("--landing", required=True, help="CSV files or glob of landed lines")
     batch.add_argument("--root", required=True, help="folder for every layer, report and model")
+    for stage in STAGES:
+        alone = sub.add_parser(stage, help=f"run the {stage} stage alone on what earlier stages stored")
+        if stage == "ingest":
+            alone.add_argument("--landing", required=True, help="CSV files or glob of landed lines")
+        alone.add_argument("--root", required=True, help="folder for every layer, report and model")
     stream = sub.add_parser("stream-silver", help="keep the silver store current from landing files")
     stream.add_argument("--landing", required=True, help="glob of landing files")
     stream.add_argument("--root", required=True, help="folder for the silver store and its checkpoint")
@@ -29,10 +39,10 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"paysift-{args.command}").getOrCreate()
     if args.command == "batch":
-        from paysift.plans.jobs import run_batch_jobs
-        from paysift.sources.layers import read_raw_csv
-
         run_batch_jobs(spark, read_raw_csv(spark, args.landing), args.root).show(truncate=False)
+    elif args.command in STAGES:
+        raw = read_raw_csv(spark, args.landing) if args.command == "ingest" else None
+        print("{}: {} rows read, {} written".format(*run_stage(spark, args.command, args.root, raw)))
     else:
         from paysift.streaming.jobs import start_silver_stream
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.parsing import parse_double, parse_int, trim_spaces
+from paysift.operators.joins import join_small
 from paysift.schemas import BUSINESS_COLUMNS, DOUBLE_COLUMNS, INT_COLUMNS, NUMERIC_RAW_COLUMNS
 
 
@@ -73,3 +77,39 @@ def cast_failure_counts(raw: DataFrame) -> DataFrame:
     )
     return one.select(F.inline(rows))
 
+
+
+#: When the hour of step 1 begins.
+CLOCK_START = datetime(2026, 3, 1, tzinfo=timezone.utc)
+
+
+def landing_file_audit(raw: DataFrame, clock_start: datetime = CLOCK_START) -> DataFrame:
+    """Per landing file: arrival, lines, transactions it brought first, repeats, parse failures and delay.
+
+    A transaction counts for the file in which it landed first (ties go to the
+    file that sorts first).  ``max_delay_hours`` runs from the start of a line's
+    step to its landing, rounded down; lines without a step have no delay.
+    """
+    failed = reduce(lambda a, b: a | b, [F.col(c).isNotNull() & typed_column(c).isNull() for c in NUMERIC_RAW_COLUMNS])
+    lines = conform_transactions(raw.withColumn("failed", failed), keep=("src_file", "landed_at", "failed"))
+    hours = (F.unix_micros("landed_at") - F.lit(int(clock_start.timestamp()) * 1_000_000)) / F.lit(3_600_000_000)
+    files = lines.groupBy("src_file").agg(
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("failed").alias("failed_lines"),
+        F.max(F.floor(hours - (F.col("step").cast("bigint") - 1))).alias("max_delay_hours"),
+    )
+    first = lines.groupBy(*BUSINESS_COLUMNS).agg(F.min(F.struct("landed_at", "src_file")).alias("first"))
+    new = first.groupBy(F.col("first.src_file").alias("src_file")).agg(F.count(F.lit(1)).alias("new"))
+    added = F.coalesce(F.col("new"), F.lit(0).cast("bigint"))
+    return join_small(files, new, ["src_file"], "left").select(
+        "src_file",
+        "first_landed_at",
+        "last_landed_at",
+        "lines",
+        added.alias("new_transactions"),
+        (F.col("lines") - added).alias("repeated_lines"),
+        "failed_lines",
+        "max_delay_hours",
+    )

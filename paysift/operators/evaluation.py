@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.numeric import ratio_or_zero
+from paysift.functions.numeric import money_sum, ratio_or_zero
 from paysift.operators.joins import with_scalars
 from paysift.operators.prefix import running_totals
 from paysift.schemas import LABEL, METRIC_COLUMNS
@@ -155,3 +155,32 @@ def evaluation_summary(
 def rule_flag_evaluation(gold: DataFrame) -> DataFrame:
     """The model metrics with the gold rule flag as prediction and score, and the label as truth."""
     return evaluation_summary(gold, label="label", prediction="rule_risk_flag", score=F.col("rule_risk_flag"))
+
+
+def alert_thresholds(
+    scored: DataFrame, score: Column | None = None, label: str = LABEL, amount: str = "amount"
+) -> DataFrame:
+    """What alerting from each distinct score on would catch, one row per score.
+
+    ``alerts`` counts the rows with at least that score, ``caught_fraud`` the
+    frauds among them and ``caught_amount`` their exact total (NaN when one of
+    the amounts is), next to precision and recall.
+    """
+    score = class_probability() if score is None else score
+    fraud = F.col(label) == 1
+    per_score = scored.groupBy(score.cast("double").alias("threshold")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(fraud).alias("_frauds"),
+        F.coalesce(money_sum(F.when(fraud, F.col(amount))), F.lit(0).cast("decimal(38,2)")).alias("_money"),
+        F.count_if(fraud & F.isnan(amount)).alias("_unknown"),
+    )
+    sums = {"_rows": "alerts", "_frauds": "caught_fraud", "_money": "_caught", "_unknown": "_nan"}
+    running = running_totals(per_score, [], [F.col("threshold").desc()], sums, few_groups=True)
+    return with_scalars(running, per_score.agg(F.sum("_frauds").alias("_all"))).select(
+        "threshold",
+        "alerts",
+        "caught_fraud",
+        F.when(F.col("_nan") > 0, F.lit(float("nan"))).otherwise(F.col("_caught").cast("double")).alias("caught_amount"),
+        ratio_or_zero(F.col("caught_fraud"), F.col("alerts")).alias("precision"),
+        ratio_or_zero(F.col("caught_fraud"), F.col("_all")).alias("recall"),
+    )

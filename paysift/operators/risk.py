@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.numeric import flag, money_count, money_sum
@@ -124,3 +124,28 @@ def upsert_latest(current: DataFrame | None, changes: DataFrame) -> DataFrame:
     cols = ["user_id", "txn_count", "total_amount", "avg_amount", "fraud_count", "computed_at"]
     both = changes.select(*cols) if current is None else current.select(*cols).unionByName(changes.select(*cols))
     return latest_user_features(both)
+
+
+def risk_history(rollups: DataFrame) -> DataFrame:
+    """Periods in which an account's risk flag and fraud label stayed the same.
+
+    An account's state at a snapshot time is its largest row of that time, by
+    ``txn_count``, ``total_amount``, ``avg_amount`` and ``fraud_count``.  The
+    last period of an account has no ``valid_to``.  Rows without an account
+    are dropped.
+    """
+    largest = F.max(F.struct("txn_count", "total_amount", "avg_amount", "fraud_count")).alias("row")
+    states = rollups.where(F.col("user_id").isNotNull()).groupBy("user_id", "computed_at").agg(largest)
+    flags = states.select("user_id", "computed_at", "row.*").select(
+        "user_id", "computed_at", rule_risk_flag().alias("rule_risk_flag"), user_label().alias("label")
+    )
+    by_time = Window.partitionBy("user_id").orderBy("computed_at")
+    state = F.struct("rule_risk_flag", "label")
+    starts = flags.withColumn("before", F.lag(state).over(by_time)).where(~F.col("before").eqNullSafe(state))
+    return starts.select(
+        "user_id",
+        F.col("computed_at").alias("valid_from"),
+        F.lead("computed_at").over(by_time).alias("valid_to"),
+        "rule_risk_flag",
+        "label",
+    )

@@ -204,3 +204,33 @@ def run_batch_jobs(spark: SparkSession, raw: DataFrame, root: str, ingest_at=Non
             raise BatchRunFailed(job, completed, exc) from exc
         completed.append((job, position, int(rows)))
     return spark.createDataFrame(completed, "job string, position int, rows bigint")
+
+
+STAGES = ("ingest", "clean", "features", "profile", "train")
+
+
+def run_stage(spark: SparkSession, stage: str, root: str, raw: DataFrame | None = None) -> tuple[str, int, int]:
+    """Run one batch stage alone, on what earlier stages stored below ``root``.
+
+    Only ``ingest`` takes lines (``raw``).  Returns the stage, the rows it read
+    and the rows it wrote: of its layer, or reports, or metrics rows.  A stage
+    whose stored input is missing fails before it writes anything.  The folders
+    are those of ``run_batch_jobs``.
+    """
+    bronze, silver = f"{root}/bronze/transaction", f"{root}/silver/transactions"
+    feature_table = f"{root}/feature/transaction_features"
+    if stage == "ingest":
+        if raw is None:
+            raise ValueError("the ingest stage needs landed lines")
+        return stage, raw.count(), ingest_bronze(raw, bronze).count()
+    inputs = {"clean": bronze, "features": silver, "profile": silver, "train": feature_table}
+    stored = layers.read_layer(spark, inputs[stage])
+    if stage == "clean":
+        written = bronze_to_silver(stored, silver)
+    elif stage == "features":
+        written = build_transaction_features(stored, feature_table)
+    elif stage == "profile":
+        written = profile_silver(stored, f"{root}/silver-eda-reports")
+    else:
+        written, _ = train_fraud_model(stored, f"{root}/models/fraud_classifier", f"{root}/models/metrics")
+    return stage, stored.count(), written.count()

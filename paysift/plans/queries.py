@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysift.operators import clean, evaluation, features, model, profile, risk
+from paysift.operators import clean, evaluation, features, model, profile, risk, tracing
 from paysift.plans import jobs
 from paysift.schemas import LABEL
 from paysift.session import fresh_dir, lineage_cut, output_root, read_table
@@ -84,6 +84,11 @@ def cast_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.cast_failure_counts(_raw(spark, data_dir))
 
 
+def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: arrival, new and repeated transactions, parse failures and the largest delay."""
+    return clean.landing_file_audit(_raw(spark, data_dir))
+
+
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines written to bronze with one ingest time for the run."""
     return jobs.ingest_bronze(_raw(spark, data_dir), f"{_root(spark, 'ingest_bronze', data_dir)}/bronze")
@@ -272,6 +277,11 @@ def build_transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_transaction_features(_typed(spark, data_dir), f"{_root(spark, 'build_transaction_features', data_dir)}/features")
 
 
+def trace_transfer_cash_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transfer: the receiver's next cash-out, its amount and how many hours later it came."""
+    return tracing.next_cash_outs(_typed(spark, data_dir))
+
+
 # --- risk -------------------------------------------------------------------
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,6 +324,11 @@ def latest_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_layer(spark, path)
 
 
+def account_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: the periods in which its risk flag and fraud label stayed the same."""
+    return risk.risk_history(_rollups(spark, data_dir))
+
+
 def rule_flag_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the gold rule flag predicts the per-account fraud label."""
     return evaluation.rule_flag_evaluation(_gold(spark, data_dir))
@@ -345,6 +360,11 @@ def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.class_metrics(_scored(spark, data_dir))
 
 
+def alert_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per possible alert threshold: alerts, fraud and money caught, precision and recall."""
+    return evaluation.alert_thresholds(_scored(spark, data_dir))
+
+
 def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row model evaluation of the scored transactions."""
     return evaluation.evaluation_summary(_scored(spark, data_dir))
@@ -505,3 +525,9 @@ def run_batch_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch job in dependency order from landed lines to gold tests."""
     return jobs.run_batch_jobs(spark, _raw(spark, data_dir), _root(spark, "run_batch_jobs", data_dir))
 
+
+def run_single_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch stage started alone on what earlier ones stored; the rows each read and wrote."""
+    root = fresh_dir(spark, "run_single_stages")
+    rows = [jobs.run_stage(spark, s, root, _raw(spark, data_dir) if s == "ingest" else None) for s in jobs.STAGES]
+    return spark.createDataFrame(rows, "stage string, rows_read bigint, rows_written bigint")
