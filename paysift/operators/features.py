@@ -3,18 +3,16 @@
 Account history (recency, running totals, 1- and 24-hour bursts) is computed
 in two levels so that a hot account does not land in a single task:
 
-1. rows are aggregated per (account, step) -- a partial aggregation, so even
-   an account with a third of all rows shrinks to one row per hour -- and the
-   per-account windows (lag, running sums, range frames over steps) run over
-   that compact table;
-2. the per-step results are joined back to the rows on (account, step), and
-   only ties inside one step are ordered by a window partitioned by
-   (account, step).
-
-Both sides of the join and the in-step window share one hash partitioning on
-the null-safe (account, step) key, so the big table shuffles once per account
-kind.  NULL accounts form one account; NULL steps sort first and never fall in
-a range frame.
+1. rows are aggregated per piece: an account, a step, and a stretch of the
+   order inside that step.  The per-account windows (lag, running sums, range
+   frames over steps) run over that compact table;
+2. the results are joined back to the rows on the same key, and only rows of
+   one piece are ordered by a window.
+
+Pieces follow from a row's own values, so an hour in which one account takes a
+third of all rows spreads over many tasks, and every table takes the same path.
+NULL accounts form one account; NULL steps sort first and never fall in a range
+frame.
 """
 
 from __future__ import annotations
@@ -24,8 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.functions.numeric import day_of_week, flag, hour_of_day, money, money_sum
-from paysift.operators.prefix import running_totals
+from paysift.functions.numeric import day_of_week, flag, hour_of_day, money_sum
 from paysift.schemas import BUSINESS_COLUMNS, FEATURE_COLUMNS, LABEL, RISKY_TYPES
 
 # Tie-break for silver without an id: the other business columns, in order.
@@ -92,21 +89,40 @@ def row_features(df: DataFrame, tolerance: float = 0.0) -> DataFrame:
     return account_state_flags(time_context(type_flags(balance_errors(df, tolerance))))
 
 
-_KEYS = ["_kn", "_kv", "_sn", "_sv"]
+_KEYS = ["_kn", "_kv", "_sn", "_sv", "_piece"]
 
-# An (account, step) group with more rows than this is split over several tasks
-# for the ordering of ties inside the step.
-HOT_GROUP_ROWS = 2_000_000
+# Row ids in one piece, and so the most rows that one window orders.
+PIECE_IDS = 1 << 20
 
 
-def _surrogates(df: DataFrame, key: str) -> DataFrame:
-    """Plain-equality stand-ins for the null-safe (account, step) key."""
+def _piece(df: DataFrame, order_cols: Sequence[str]) -> Column:
+    """Which stretch of the in-step order a row lies in; never decreases along that order.
+
+    Made of the order columns up to the first number, which is coarsened: ids to
+    blocks of ``PIECE_IDS``, amounts to whole square roots (NaN sorts last).
+    """
+    types = dict(df.dtypes)
+    parts = []
+    for name in order_cols:
+        c = F.col(name)
+        if types[name] in ("int", "bigint"):
+            return F.struct(*parts, F.floor(c / F.lit(PIECE_IDS)).alias(name))
+        if types[name] == "double":
+            root = F.floor(F.signum(c) * F.sqrt(F.abs(c)))
+            return F.struct(*parts, F.when(F.isnan(c), F.lit((1 << 63) - 1)).otherwise(root).alias(name))
+        parts.append(c)
+    return F.struct(*parts)
+
+
+def _surrogates(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
+    """Plain-equality stand-ins for the null-safe (account, step) key, and the piece."""
     return df.withColumns(
         {
             "_kn": F.col(key).isNull(),
             "_kv": F.coalesce(F.col(key).cast("string"), F.lit("")),
             "_sn": F.col("step").isNull(),
             "_sv": F.coalesce(F.col("step").cast("int"), F.lit(0)),
+            "_piece": _piece(df, order_cols),
         }
     )
 
@@ -126,7 +142,6 @@ def account_history(
     source: DataFrame | None = None,
     prior: DataFrame | None = None,
     prior_steps: DataFrame | None = None,
-    hot_rows: int | None = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add per-account history columns to every row of ``df``.
 
@@ -150,22 +165,19 @@ def account_history(
     (``key``, ``has_rows``, ``last_step``, ``cnt``, ``amt``, ``fr``) and
     ``prior_steps`` the per-step totals (``key``, ``step``, ``n``, ``amt``)
     of the last hours, for the range frames.
-
-    ``hot_rows``: (account, step) groups larger than this are ordered in
-    range-partitioned pieces instead of one task (None turns this off).
     """
     order_cols = list(order_cols)
-    base = _surrogates(df, key)
+    base = _surrogates(df, key, order_cols)
     ordkey = F.struct(*[F.col(c) for c in order_cols]) if len(order_cols) > 1 else F.col(order_cols[0])
 
-    hist = base if source is None else _surrogates(source, key)
-    per_step = hist.groupBy(*_KEYS).agg(
+    hist = base if source is None else _surrogates(source, key, order_cols)
+    per_piece = hist.groupBy(*_KEYS).agg(
         F.count(F.lit(1)).alias("_n"),
         money_sum(F.col(amount)).alias("_amt"),
         F.sum(F.col(label)).alias("_fr"),
         F.min(ordkey).alias("_first"),
     )
-    per_step = per_step.withColumn("_step", F.when(~F.col("_sn"), F.col("_sv")))
+    per_piece = per_piece.withColumn("_step", F.when(~F.col("_sn"), F.col("_sv")))
     zero_money = F.lit(0).cast("decimal(38,2)")
     if prior is not None:
         p = prior.select(
@@ -177,13 +189,14 @@ def account_history(
             F.col("amt").cast("decimal(38,2)").alias("_p_amt"),
             F.col("fr").alias("_p_fr"),
         )
-        per_step = per_step.join(p, ["_kn", "_kv"], "left")
+        per_piece = per_piece.join(p, ["_kn", "_kv"], "left")
     else:
-        per_step = per_step.withColumns(
+        per_piece = per_piece.withColumns(
             {"_p_has": F.lit(False), "_p_last": F.lit(None).cast("int"), "_p_cnt": F.lit(0).cast("bigint"),
              "_p_amt": zero_money, "_p_fr": F.lit(0).cast("bigint")}
         )
-    w = Window.partitionBy("_kn", "_kv").orderBy(F.col("_step").asc_nulls_first())
+    by_step = Window.partitionBy("_kn", "_kv").orderBy(F.col("_step").asc_nulls_first())
+    w = Window.partitionBy("_kn", "_kv").orderBy(F.col("_step").asc_nulls_first(), "_piece")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     step_cols: dict[str, Column] = {}
     if recency:
@@ -198,10 +211,10 @@ def account_history(
     bursts = [h for on, h in ((burst_1h, 1), (burst_24h, 24)) if on]
     if bursts and prior_steps is None:
         for hours in bursts:
-            frame = w.rangeBetween(-hours, -1)
+            frame = by_step.rangeBetween(-hours, -1)
             step_cols[f"_g_cnt_{hours}h"] = F.coalesce(F.sum("_n").over(frame), F.lit(0))
             step_cols[f"_g_amt_{hours}h"] = F.coalesce(F.sum("_amt").over(frame), zero_money)
-    per_step = per_step.withColumns(step_cols)
+    per_piece = per_piece.withColumns(step_cols)
     if bursts and prior_steps is not None:
         earlier = prior_steps.select(
             F.col(key).isNull().alias("_kn"),
@@ -211,107 +224,57 @@ def account_history(
             F.col("amt").cast("decimal(38,2)").alias("_amt"),
             F.lit(False).alias("_in"),
         )
-        steps_all = per_step.where(~F.col("_sn")).select("_kn", "_kv", "_step", "_n", "_amt", F.lit(True).alias("_in"))
-        steps_all = steps_all.unionByName(earlier)
+        steps_all = per_piece.where(~F.col("_sn")).select(
+            "_kn", "_kv", "_piece", "_step", "_n", "_amt", F.lit(True).alias("_in")
+        )
+        steps_all = steps_all.unionByName(earlier, allowMissingColumns=True)
         ranged = {}
         for hours in bursts:
-            frame = w.rangeBetween(-hours, -1)
+            frame = by_step.rangeBetween(-hours, -1)
             ranged[f"_g_cnt_{hours}h"] = F.coalesce(F.sum("_n").over(frame), F.lit(0))
             ranged[f"_g_amt_{hours}h"] = F.coalesce(F.sum("_amt").over(frame), zero_money)
         sums = steps_all.withColumns(ranged).where(F.col("_in")).select(
-            "_kn", "_kv", F.lit(False).alias("_sn"), F.col("_step").alias("_sv"), *ranged.keys()
+            "_kn", "_kv", F.lit(False).alias("_sn"), F.col("_step").alias("_sv"), "_piece", *ranged.keys()
         )
-        per_step = per_step.join(sums, _KEYS, "left")
-    per_step = per_step.withColumnRenamed("_n", "_g_n").drop(
+        per_piece = per_piece.join(sums, _KEYS, "left")
+    per_piece = per_piece.withColumnRenamed("_n", "_g_n").drop(
         "_amt", "_fr", "_step", "_p_has", "_p_last", "_p_cnt", "_p_amt", "_p_fr"
     )
 
     step = F.col("step")
-    in_step_needed = history or fraud_history
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
     zero = F.lit(0)
-
-    def finish(rows: DataFrame, precomputed: bool) -> DataFrame:
-        """Final columns; in-step totals come from a window per group, or ready-made (``_in_*``)."""
-        out: dict[str, Column] = {}
-        if recency:
-            is_first = ordkey.eqNullSafe(F.col("_first"))
-            prev_first = F.when(F.col("_g_has_prev"), F.coalesce(F.col("_g_prev"), zero)).otherwise(zero)
-            delta_first = F.when(
-                F.col("_g_has_prev") & F.col("_g_prev").isNotNull() & step.isNotNull(), step - F.col("_g_prev")
-            ).otherwise(F.lit(-1))
-            out[f"{prefix}_prev_step"] = F.when(is_first, prev_first).otherwise(F.coalesce(step, zero)).cast("int")
-            out[f"{prefix}_delta_step"] = F.when(is_first, delta_first).otherwise(
-                F.when(step.isNotNull(), zero).otherwise(F.lit(-1))
-            ).cast("int")
-        if in_step_needed:
-            if precomputed:
-                in_cnt, in_amt, in_fr = F.col("_in_cnt"), F.col("_in_amt"), F.col("_in_fr")
-            else:
-                in_step = Window.partitionBy(*_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-                in_cnt = F.count(F.lit(1)).over(in_step)
-                in_amt = F.coalesce(money_sum(F.col(amount)).over(in_step), zero_money)
-                in_fr = F.coalesce(F.sum(F.col(label)).over(in_step), zero)
-            if history:
-                out[f"{prefix}_count_past"] = (F.col("_g_cnt") + in_cnt).cast("bigint")
-                out[f"{prefix}_sum_amount_past"] = (F.col("_g_amt") + in_amt).cast("double")
-            if fraud_history:
-                out[f"{prefix}_hist_fraud"] = (F.col("_g_fr") + in_fr).cast("bigint")
-        for on, hours in ((burst_1h, 1), (burst_24h, 24)):
-            if on:
-                out[f"{prefix}_tx_count_{hours}h"] = F.when(step.isNull(), zero).otherwise(
-                    F.col(f"_g_cnt_{hours}h")
-                ).cast("bigint")
-                out[f"{prefix}_amount_sum_{hours}h"] = F.when(step.isNull(), F.lit(0.0)).otherwise(
-                    F.col(f"_g_amt_{hours}h").cast("double")
-                )
-        return rows.withColumns(out)
-
-    hot_list = _hot_groups(hist, hot_rows) if (in_step_needed and hot_rows is not None) else []
-    if hot_list:
-        # Hot (account, step) groups are few (bounded by rows / hot_rows), so their list is
-        # broadcast; their in-step totals are running totals over range-partitioned pieces.
-        spark = df.sparkSession
-        hot_groups = spark.createDataFrame(hot_list, "_kn boolean, _kv string, _sn boolean, _sv int").withColumn(
-            "_hot", F.lit(True)
-        )
-        tagged = base.join(F.broadcast(hot_groups), _KEYS, "left")
-        normal = tagged.where(F.col("_hot").isNull()).drop("_hot").join(per_step, _KEYS, "inner")
-        hot_steps = per_step.join(F.broadcast(hot_groups), _KEYS).drop("_hot")
-        hot = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_steps), _KEYS).withColumns(
-            {"_one": F.lit(1).cast("bigint"), "_m": F.coalesce(money(F.col(amount)), zero_money),
-             "_l": F.coalesce(F.col(label).cast("bigint"), zero)}
-        )
-        hot = running_totals(
-            hot, _KEYS, order, {"_one": "_in_cnt", "_m": "_in_amt", "_l": "_in_fr"}, inclusive=False
-        ).drop("_one", "_m", "_l")
-        result = finish(normal, precomputed=False).unionByName(
-            finish(hot, precomputed=True).drop("_in_cnt", "_in_amt", "_in_fr")
+    rows = base.join(per_piece, _KEYS, "inner")
+    out: dict[str, Column] = {}
+    if recency:
+        is_first = ordkey.eqNullSafe(F.col("_first"))
+        prev_first = F.when(F.col("_g_has_prev"), F.coalesce(F.col("_g_prev"), zero)).otherwise(zero)
+        delta_first = F.when(
+            F.col("_g_has_prev") & F.col("_g_prev").isNotNull() & step.isNotNull(), step - F.col("_g_prev")
+        ).otherwise(F.lit(-1))
+        out[f"{prefix}_prev_step"] = F.when(is_first, prev_first).otherwise(F.coalesce(step, zero)).cast("int")
+        out[f"{prefix}_delta_step"] = F.when(is_first, delta_first).otherwise(
+            F.when(step.isNotNull(), zero).otherwise(F.lit(-1))
+        ).cast("int")
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    in_piece = Window.partitionBy(*_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    if history:
+        amount_before = F.coalesce(money_sum(F.col(amount)).over(in_piece), zero_money)
+        out[f"{prefix}_count_past"] = (F.col("_g_cnt") + F.count(F.lit(1)).over(in_piece)).cast("bigint")
+        out[f"{prefix}_sum_amount_past"] = (F.col("_g_amt") + amount_before).cast("double")
+    if fraud_history:
+        fraud_before = F.coalesce(F.sum(F.col(label)).over(in_piece), zero)
+        out[f"{prefix}_hist_fraud"] = (F.col("_g_fr") + fraud_before).cast("bigint")
+    for hours in bursts:
+        out[f"{prefix}_tx_count_{hours}h"] = F.when(step.isNull(), zero).otherwise(
+            F.col(f"_g_cnt_{hours}h")
+        ).cast("bigint")
+        out[f"{prefix}_amount_sum_{hours}h"] = F.when(step.isNull(), F.lit(0.0)).otherwise(
+            F.col(f"_g_amt_{hours}h").cast("double")
         )
-    else:
-        result = finish(base.join(per_step, _KEYS, "inner"), precomputed=False)
+    result = rows.withColumns(out)
     return result.drop(*_KEYS, *[c for c in result.columns if c.startswith("_g_")], "_first")
 
 
-def _hot_groups(hist: DataFrame, hot_rows: int, expected_hits: int = 100) -> list[tuple]:
-    """(account, step) groups with more than ``hot_rows`` rows, found on a sample.
-
-    The sample keeps about ``expected_hits`` rows of a group at the limit, so
-    a truly hot group cannot hide; a group flagged a little below the limit
-    only takes the split path, which gives the same results.  The list is
-    bounded by the sample size over the cut, never by the data.
-    """
-    fraction = min(1.0, expected_hits / float(hot_rows))
-    keys = hist.select(*_KEYS)
-    if fraction < 1.0:
-        keys = keys.sample(fraction=fraction, seed=17)
-        cut = max(1, int(hot_rows * fraction / 2))
-    else:
-        cut = hot_rows
-    found = keys.groupBy(*_KEYS).count().where(F.col("count") > cut).select(*_KEYS).collect()
-    return [tuple(r) for r in found]
-
-
 def fill_numeric_defaults(df: DataFrame) -> DataFrame:
     """Every NULL or NaN in a numeric column becomes 0; text keeps its NULLs."""
     fixes = {}
@@ -323,8 +286,7 @@ def fill_numeric_defaults(df: DataFrame) -> DataFrame:
     return df.withColumns(fixes)
 
 
-def transaction_features(silver: DataFrame, order_cols: Sequence[str] = ("txn_id",), tolerance: float = 0.0,
-                         hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def transaction_features(silver: DataFrame, order_cols: Sequence[str] = ("txn_id",), tolerance: float = 0.0) -> DataFrame:
     """The feature table: risky rows with their columns followed by the 22 features.
 
     Only CASH_OUT and TRANSFER rows are kept, before any history.  Flags are
@@ -337,7 +299,6 @@ def transaction_features(silver: DataFrame, order_cols: Sequence[str] = ("txn_id
     with_dest = account_history(
         with_orig, "nameDest", "dest", order_cols,
         recency=True, history=True, fraud_history=True, burst_1h=True, burst_24h=True, source=rf,
-        hot_rows=hot_rows,
     )
     keep = list(silver.columns) + [name for name, _ in FEATURE_COLUMNS]
     typed = with_dest.select(*[F.col(c) for c in keep])

@@ -6,10 +6,11 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import typed_rows
-from paysift.operators.features import account_history, transaction_features
+from paysift.operators.features import PIECE_IDS, account_history, transaction_features
 
 WINDOW_CASE = [
     (1, 1, "TRANSFER", 100.0, "A", "X", 1),
@@ -85,13 +86,14 @@ def random_rows(seed, n=300):
     return rows
 
 
-@pytest.mark.parametrize("seed,hot_rows", [(1, 2_000_000), (2, 2_000_000), (3, 3)])
+@pytest.mark.parametrize("seed,spread", [(1, 1), (3, PIECE_IDS // 2000)])
 @pytest.mark.parametrize("key,prefix,index", [("nameOrig", "orig", 4), ("nameDest", "dest", 5)])
-def test_history_matches_brute_force(spark, seed, hot_rows, key, prefix, index):
-    rows = random_rows(seed)
+def test_history_matches_brute_force(spark, seed, spread, key, prefix, index):
+    """With spread ids, the rows of one account and step lie in many pieces."""
+    rows = [(r[0] * spread, *r[1:]) for r in random_rows(seed)]
     df = typed_rows(spark, rows).where(F.col("type").isin("CASH_OUT", "TRANSFER"))
     out = account_history(df, key, prefix, recency=True, history=True, fraud_history=True, burst_1h=True,
-                          burst_24h=True, hot_rows=hot_rows)
+                          burst_24h=True)
     cols = [f"{prefix}_prev_step", f"{prefix}_delta_step", f"{prefix}_count_past", f"{prefix}_sum_amount_past",
             f"{prefix}_hist_fraud", f"{prefix}_tx_count_1h", f"{prefix}_amount_sum_1h", f"{prefix}_tx_count_24h",
             f"{prefix}_amount_sum_24h"]
@@ -127,24 +129,31 @@ def test_no_numeric_nulls_and_repartition_invariance(spark, data_dirs):
 
 def test_plan_has_no_python_and_one_big_exchange_per_account(spark, data_dirs):
     typed = spark.read.parquet(f"{data_dirs['sf0.01']}/txn_typed.parquet")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = transaction_features(typed)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # Per account kind: pieces, their accounts, and the two sides of the join back.
+    assert plan.count("Exchange hashpartitioning") == 8
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "PushedFilters: [In(type, [CASH_OUT,TRANSFER])]" in plan or "In(type" in plan
 
 
-def test_hot_groups_split_with_silver_tiebreak(spark, data_dirs):
+def test_silver_tiebreak_equals_ids_in_the_same_order(spark, data_dirs):
     from paysift.operators.clean import conform_transactions, dedupe_transactions
     from paysift.operators.features import SILVER_TIEBREAK
 
     raw = spark.read.parquet(f"{data_dirs['odd']}/txn_raw.parquet")
     silver = dedupe_transactions(conform_transactions(raw))
-    plain = transaction_features(silver, SILVER_TIEBREAK)
-    split = transaction_features(silver, SILVER_TIEBREAK, hot_rows=2)
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in SILVER_TIEBREAK], F.col("step").asc_nulls_first())
+    numbered = silver.withColumn("txn_id", F.row_number().over(order).cast("long"))
+    by_value = transaction_features(numbered.drop("txn_id"), SILVER_TIEBREAK)
+    by_id = transaction_features(numbered).drop("txn_id")
+    assert by_value.exceptAll(by_id).count() == 0 and by_id.exceptAll(by_value).count() == 0
 
 
 def test_balance_error_tolerance_and_state_flags(spark):
