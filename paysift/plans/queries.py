@@ -477,21 +477,39 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- incremental ------------------------------------------------------------
 
-def incremental_silver_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Landing files merged into silver a few files at a time, in landing order, then all again.
-
-    The last pass offers every file once more; files merged before are
-    skipped, so it changes nothing.
-    """
+def _merged_in_batches(spark: SparkSession, data_dir: str, batches: int):
+    """A new silver store into which all landing files were merged, a few at a time, in landing order."""
     from paysift.streaming.silver_store import SilverStore, merge_landed_files
 
     raw = _raw(spark, data_dir)
     landed = raw.groupBy("src_file").agg(F.min("landed_at").alias("t"))
     files = lineage_cut(landed.withColumn("part", F.ntile(batches).over(Window.orderBy("t", "src_file"))))
-    store = SilverStore(spark, fresh_dir(spark, "incremental_silver_merge"))
+    store = SilverStore(spark, fresh_dir(spark, "silver_store"))
     for part in range(1, batches + 1):
         merge_landed_files(store, raw, files.where(F.col("part") == part).select("src_file"))
-    return merge_landed_files(store, raw)
+    return store
+
+
+def incremental_silver_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Landing files merged into silver a few files at a time, in landing order, then all again.
+
+    The last pass offers every file once more; files merged before are
+    skipped, so it changes nothing.
+    """
+    from paysift.streaming.silver_store import merge_landed_files
+
+    return merge_landed_files(_merged_in_batches(spark, data_dir, batches), _raw(spark, data_dir))
+
+
+def compact_silver_store(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Silver read after its many small batches, and the changes a following stream stored, were compacted."""
+    from paysift.streaming import jobs as streams
+
+    store, root = _merged_in_batches(spark, data_dir, batches), fresh_dir(spark, "silver_followers")
+    streams.start_user_features_stream(spark, store.root, f"{root}/users", f"{root}/progress").awaitTermination()
+    store.compact()
+    streams.compact_changes(streams.user_feature_changes(spark, f"{root}/users"), ["user_id"])
+    return store.rows()
 
 
 def incremental_features_append(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:

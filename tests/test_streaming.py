@@ -154,6 +154,35 @@ def test_incremental_merge_skips_merged_files(spark, tmp_path):
     assert final.count() == final.distinct().count()
 
 
+def test_compaction_keeps_rows_merges_and_followers(spark, tmp_path):
+    root = str(tmp_path)
+    lines = all_lines(spark)
+    store = SilverStore(spark, f"{root}/store")
+    names = lambda *files: spark.createDataFrame([(f,) for f in files], "src_file string")
+    follow = lambda: jobs.start_user_features_stream(spark, store.root, f"{root}/users", f"{root}/ck").awaitTermination()
+    for k in (1, 2, 3):
+        merge_landed_files(store, lines, names(f"f{k}"))
+        follow()
+    before, users = store.rows().collect(), jobs.read_user_features(spark, f"{root}/users").collect()
+    files = len(store.rows().inputFiles())
+    changes = jobs.user_feature_changes(spark, f"{root}/users")
+    # A compaction that stopped before it was published changes nothing.
+    store.rows(with_batch=True).write.parquet(f"{store.data_path}-unpublished/stopped/rows")
+    assert sorted(map(str, store.rows().collect())) == sorted(map(str, before))
+    assert store.compact() and not store.compact()
+    assert jobs.compact_changes(changes, ["user_id"]) and not jobs.compact_changes(changes, ["user_id"])
+    assert len(store.rows().inputFiles()) < files
+    assert sorted(map(str, store.rows().collect())) == sorted(map(str, before))
+    follow()
+    assert sorted(map(str, jobs.read_user_features(spark, f"{root}/users").collect())) == sorted(map(str, users))
+    assert changes.rows().count() == len(users)
+    assert same(merge_landed_files(store, lines, names("f1", "f2")), store.rows())
+    assert same(merge_landed_files(store, lines), batch_silver(spark))
+    follow()
+    assert same(jobs.read_user_features(spark, f"{root}/users"), user_features(batch_silver(spark)))
+    assert store.compact() and same(store.rows(), batch_silver(spark))
+
+
 def test_feature_append_matches_full_build(spark, tmp_path):
     rows = []
     for i in range(200):
