@@ -219,7 +219,9 @@ def tune_classifier(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, fold
         estimator=regression, estimatorParamMaps=grid, evaluator=evaluator,
         numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed,
     )
-    rows = assembler.transform(fold_column(train, folds, seed, id_cols)).select("features", label, "weight", "fold")
+    # Marked as binary, the label has two classes even in folds that lack one of them.
+    binary = F.col(label).alias(label, metadata={"ml_attr": {"type": "binary"}})
+    rows = assembler.transform(fold_column(train, folds, seed, id_cols)).select("features", binary, "weight", "fold")
     rows = rows.persist()
     try:
         found = search.fit(rows)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysift.operators import evaluation, features, model, profile, risk
+from paysift.operators import drift, evaluation, features, model, profile, risk
 from paysift.operators.clean import conform_transactions, dedupe_transactions
 from paysift.operators.joins import with_scalars
 from paysift.schemas import BUSINESS_COLUMNS, LABEL, METRIC_COLUMNS, METRICS_SCHEMA
@@ -84,6 +84,12 @@ def profile_silver(silver: DataFrame, reports_path: str, concurrency: int = 4) -
     return spark.createDataFrame(written, "report string, rows bigint")
 
 
+def fit_fraud_model(train: DataFrame, ids: Sequence[str], parallelism: int = 4):
+    """Weight the rows, choose inputs, tune and refit; returns the model and the table of tried settings."""
+    weighted = model.class_weights(train)
+    return model.tune_classifier(weighted, model.chosen_inputs(weighted), id_cols=ids, parallelism=parallelism)
+
+
 def train_fraud_model(
     feature_table: DataFrame,
     model_path: str,
@@ -105,10 +111,8 @@ def train_fraud_model(
     narrow = features.risky_only(feature_table).select(*needed)
     split = model.split_by_time(narrow, ratio).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = model.class_weights(split.where(F.col("split") == "train"))
         test = split.where(F.col("split") == "test").withColumn("weight", F.lit(1.0))
-        inputs = model.chosen_inputs(train)
-        best, grid = model.tune_classifier(train, inputs, id_cols=ids, parallelism=parallelism)
+        best, grid = fit_fraud_model(split.where(F.col("split") == "train"), ids, parallelism)
         layers.save_model(best, model_path)
         scored = model.score(best, test, keep=(LABEL,))
         summary = evaluation.evaluation_summary(scored)
@@ -122,6 +126,43 @@ def train_fraud_model(
     return result, best
 
 
+def walk_forward_backtest(
+    feature_table: DataFrame, hours: int = 168, id_cols: Sequence[str] | None = None, parallelism: int = 4
+) -> DataFrame:
+    """Per week after the first: metrics of a model trained on all earlier weeks, over that week's rows.
+
+    The metrics are NULL when the earlier rows lack a label, since no model can
+    be trained on them.  Weeks without rows are left out.
+    """
+    spark = feature_table.sparkSession
+    ids = list(id_cols) if id_cols is not None else features.feature_order_columns(feature_table)
+    needed = dict.fromkeys([*ids, *model.MODEL_INPUTS, LABEL])
+    rows = feature_table.select(*needed, F.floor(F.col("step") / hours).cast("int").alias("week"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    out, earlier, frauds = [], 0, 0
+    try:
+        counts = rows.groupBy("week").agg(F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("frauds"))
+        for week, n, week_frauds in sorted(map(tuple, counts.collect())):
+            if earlier:
+                metrics = [None] * len(METRIC_COLUMNS)
+                if 0 < frauds < earlier:
+                    best, _ = fit_fraud_model(rows.where(F.col("week") < week), ids, parallelism)
+                    test = rows.where(F.col("week") == week).withColumn("weight", F.lit(1.0))
+                    metrics = list(evaluation.evaluation_summary(model.score(best, test, keep=(LABEL,))).first())
+                out.append((week, earlier, n, week_frauds, *metrics))
+            earlier, frauds = earlier + n, frauds + week_frauds
+    finally:
+        rows.unpersist()
+    names = ", ".join(f"{name} double" for name in METRIC_COLUMNS)
+    return spark.createDataFrame(out, f"week int, train_rows bigint, test_rows bigint, test_fraud_rows bigint, {names}")
+
+
+def input_drift(split: DataFrame, boundaries_path: str) -> DataFrame:
+    """Fit and store bins of the model inputs on training rows, and compare the later rows with them."""
+    layers.write_layer(drift.fit_boundaries(split.where(F.col("split") == "train")), boundaries_path)
+    return drift.drift_report(split, drift.load_boundaries(split.sparkSession, boundaries_path))
+
+
 def user_features_job(silver: DataFrame, path: str) -> DataFrame:
     """Write the per-account summary that the gold table stages."""
     layers.write_layer(risk.user_features(silver), path)

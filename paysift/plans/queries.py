@@ -419,6 +419,17 @@ def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.quantile_bins(_features(spark, data_dir))
 
 
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the later rows spread over bins of the model inputs that were fitted on the training rows."""
+    split = model.split_by_time(_features(spark, data_dir), exact=True).select(*model.MODEL_INPUTS, "split")
+    return jobs.input_drift(lineage_cut(split), fresh_dir(spark, "input_bins"))
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud model trained anew for each week on everything before it, and its metrics in that week."""
+    return jobs.walk_forward_backtest(_features(spark, data_dir))
+
+
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the class-weighted logistic regression on the training rows."""
     train = _training(spark, data_dir).persist()

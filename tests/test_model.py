@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift.functions.stats import chi2_sf
-from paysift.operators import model
+from paysift.operators import drift, model
 from paysift.plans import jobs, queries
 from paysift.schemas import MODEL_INPUTS
 
@@ -152,3 +152,37 @@ def test_folds_do_not_depend_on_partitioning(spark, small_train):
     assert a.exceptAll(b).count() == 0
     counts = [r["count"] for r in a.groupBy("fold").count().collect()]
     assert len(counts) == 3 and min(counts) > 0
+
+
+def test_drift_example(spark, tmp_path):
+    """Ten training values give nine boundaries; all later rows lie above the last one."""
+    rows = [(float(v), 1, "train") for v in range(1, 11)] + [(10.0, 1, "test"), (99.0, 0, "test")]
+    split = spark.createDataFrame(rows, "a double, b int, split string")
+    drift.fit_boundaries(split.where("split = 'train'"), ["a", "b"]).write.parquet(str(tmp_path / "bins"))
+    boundaries = drift.load_boundaries(spark, str(tmp_path / "bins"))
+    assert boundaries == {"a": [float(v) for v in range(1, 10)], "b": [1.0]}
+    got = sorted(map(tuple, drift.drift_report(split, boundaries).collect()), key=lambda r: r[:2])
+    a, b = got[:10], got[10:]
+    assert [r[4] for r in a] == [0] + [1] * 8 + [2] and [r[5] for r in a] == [0] * 9 + [2]
+    assert a[0][2:4] == (None, 1.0) and a[9][2:4] == (9.0, None) and all(math.isclose(r[6], 0.8) for r in a)
+    assert b == [("b", 0, None, 1.0, 0, 1, 0.5), ("b", 1, 1.0, None, 10, 1, 0.5)]
+    alone = drift.drift_report(split.where("split = 'train'"), boundaries)
+    assert alone.where("shift is not null").count() == 0 and alone.count() == 12
+
+
+def test_drift_report_covers_all_rows(spark, data_dirs, feature_table):
+    report = queries.input_drift_report(spark, data_dirs["sf0.01"]).toPandas()
+    sides = report.groupby("feature")[["train_rows", "test_rows"]].sum()
+    assert set(sides.index) == set(MODEL_INPUTS) and (sides.sum(axis=1) == feature_table.count()).all()
+    assert report["shift"].between(0, 1).all()
+
+
+def test_backtest_weeks(spark, data_dirs):
+    feats = queries._features(spark, data_dirs["sf0.001"]).where("step < 400")
+    rows = jobs.walk_forward_backtest(feats).orderBy("week").collect()
+    assert [r.week for r in rows] == [1, 2]
+    assert rows[0].train_rows + rows[0].test_rows == rows[1].train_rows
+    assert rows[1].train_rows + rows[1].test_rows == feats.count()
+    assert all(v is None or 0 <= v <= 1 for r in rows for v in r[4:])
+    honest = jobs.walk_forward_backtest(feats.withColumn("isFraud", F.lit(0))).collect()
+    assert len(honest) == 2 and all(v is None for r in honest for v in r[4:])
