@@ -23,19 +23,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return trained_toxicity(spark, sf_dir, docs, "_toxicity").where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own per row in ``_row``, stored, so that every scan sees the same numbers."""
+    path = fresh_dir(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows that repeat it stay once."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id").eqNullSafe(F.col("_first")))
-    return kept.drop("_first").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One row of each group of near copies: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by their own key, so different texts that share an id, or have none, all stay.
+    """
+    rows = with_row_key(spark, docs)
+    groups = near_duplicates(rows, shingle_words=3, max_bits=2, doc_id="_row").select(
+        F.col("doc_id").alias("_row"), "component_id"
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any 10-word passage of the benchmark."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"), window=10)
-    leaked = found.where(F.size("items") > 0).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    """Documents without any 10-word passage of the benchmark; a leaked row takes no other row with it."""
+    rows = with_row_key(spark, docs)
+    found = find_passages(rows, read_table(spark, sf_dir, "benchmark"), window=10, doc_id="_row")
+    leaked = found.where(F.size("items") > 0).select(F.col("doc_id").alias("_row"))
+    return rows.join(leaked, "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
