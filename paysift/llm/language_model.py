@@ -47,8 +47,8 @@ BATCH_TEXTS, BATCH_TOKENS = 60_000, 1 << 21
 #: Words above this share of all tokens are spread over the shards; there are at most 1 / FREQUENT of them.
 FREQUENT = 0.002
 CONTEXT_BITS = 32
-#: Quantised terms: steps of a natural logarithm from the smallest value on.
-STEP, LOWEST = 0.12, -12.0
+#: Quantised terms: steps of a natural logarithm from that of a single pair on, enough for pairs seen 10^13 times.
+STEP, LOWEST = 0.12, 0.0
 #: What a shard returns for each text of a request.
 SUMS = {"n_tokens": np.int32, "n_known": np.int32, "base": np.float64, "score": np.float64}
 MODEL_SCHEMA = (

@@ -42,6 +42,14 @@ def test_scores_match_plain_counts(spark, monkeypatch, shard_bytes):
         assert abs(r.score - exact) <= len(tokens) * lm.STEP / 2 / math.log(10) + 1e-6
 
 
+def test_terms_of_very_frequent_pairs_are_not_cut_off():
+    counts = np.array([1, 10**6, 10**9, 10**12])
+    words = np.arange(4)
+    row = lm._trie(0, words, words, counts, 10**13, {})
+    exact = np.log(counts + lm.PRIOR * counts / (10**13 + 1))
+    assert np.abs(lm.LOWEST + lm.STEP * mapped(row["terms"]) - exact).max() <= lm.STEP / 2 + 1e-9
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, ["a b a", "c"])
     model = lm.train_language_model(docs)
