@@ -155,9 +155,9 @@ class Selector:
     thresholds: dict[int, float] = field(default_factory=dict)
 
     def score(self, span: Column) -> Column:
-        """Probability that a described span is personal data."""
+        """Probability that a described span is personal data, to three places."""
         margins = [weight * _tree(iter(tree.splitlines()), span) for tree, weight in zip(self.trees, self.weights)]
-        return 1 / (1 + F.exp(-2 * reduce(lambda a, b: a + b, margins)))
+        return F.round(1 / (1 + F.exp(-2 * reduce(lambda a, b: a + b, margins))), 3)
 
     def accepts(self, span: Column) -> Column:
         """Whether a described span reaches the threshold of its kind."""
@@ -179,45 +179,65 @@ def _tree(lines: Iterator[str], span: Column) -> Column:
 def fit_selector(
     docs: DataFrame, max_docs: int = 20_000, precision: float = 0.98, doc_id: str = "doc_id", text: str = "text"
 ) -> Selector:
-    """Learn which loose candidates to accept, from at most ``max_docs`` documents (those with the smallest id hashes).
+    """Learn which loose candidates to accept.
 
     Spans that validation accepts are positive examples; cards, addresses and
     phone numbers that fail it, and numbers too short for any kind, are
-    negative.  A quarter of the examples is held back; a kind's threshold is
-    the least score from which ``precision`` of the held-back spans of that
-    kind are positive.  Kinds without such a score add nothing, nor does a
-    table without examples of both sorts.
+    negative.  The trees are fitted on three quarters of the examples in at
+    most ``max_docs`` different documents (those with the smallest hashes).
+    All other examples of the whole table are held back: a kind's threshold is
+    the least score from which ``precision`` of its held-back spans are
+    positive.  A kind so rare that no positive one is held back is judged by
+    all its examples.  Kinds without such a score add nothing, nor does a table
+    without examples of both sorts.
     """
-    chosen = docs.select(F.col(doc_id).alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(max_docs)
-    sample = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "_id")
-    rows = with_candidates(sample, "text")
-    settled = F.filter("_failed", lambda s: (s.kind != CARD) | ~F.length(digits_of(s.found)).between(7, 13))
-    examples = F.concat(
-        F.transform(described(F.col("_strict")), lambda s: F.struct(s.alias("s"), F.lit(1.0).alias("label"))),
-        F.transform(described(settled), lambda s: F.struct(s.alias("s"), F.lit(0.0).alias("label"))),
+    rows = docs.select(F.xxhash64(doc_id, text).alias("_key"), F.col(text).alias("text"))
+    last = rows.select("_key").distinct().orderBy("_key").limit(max_docs).agg(F.max("_key")).first()[0]
+    if last is None:
+        return Selector()
+    sampled = _examples(rows.where(F.col("_key") <= last)).where("not held_back")
+    train = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
+        sampled.dropDuplicates(["_key", "start", "stop", "as_kind"])
     )
-    table = rows.select("_id", F.explode(examples).alias("e")).select("_id", "e.label", "e.s.*")
-    table = table.withColumn("held_back", F.pmod(F.xxhash64("_id", "start"), F.lit(4)) == 0)
-    table = lineage_cut(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table).repartition(2))
-    train, rest = table.where("not held_back"), table.where("held_back")
+    train = lineage_cut(train.repartition(2))
     if train.agg(F.countDistinct("label")).first()[0] < 2:
         return Selector()
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(train)
     selector = Selector(tuple(_printed(model.toDebugString)), tuple(model.treeWeights))
-    scored = rest.withColumn("s", F.struct("as_kind", *FEATURES)).select(
-        F.col("as_kind"), "label", F.round(selector.score(F.col("s")), 3).alias("score")
+    scored = _examples(rows).withColumn("s", F.struct("as_kind", *FEATURES)).select(
+        "as_kind",
+        "label",
+        selector.score(F.col("s")).alias("score"),
+        ((F.col("_key") > last) | F.col("held_back")).alias("held_back"),
     )
-    counts = scored.groupBy("as_kind", "score").agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
+    counts = scored.groupBy("as_kind", "score", "held_back").agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    counts = counts.collect()
     thresholds = {}
     for kind in range(4):
+        every = [r for r in counts if r.as_kind == kind]
+        held_back = [r for r in every if r.held_back]
+        judged = held_back if any(r.good for r in held_back) else every
         good = n = 0
-        for row in sorted((r for r in counts if r.as_kind == kind), key=lambda r: -r.score):
-            good, n = good + row.good, n + row.n
-            if good >= precision * n:
-                thresholds[kind] = row.score
+        for score in sorted({r.score for r in judged}, reverse=True):
+            good += sum(r.good for r in judged if r.score == score)
+            n += sum(r.n for r in judged if r.score == score)
+            if good and good >= precision * n:
+                thresholds[kind] = score
     return Selector(selector.trees, selector.weights, thresholds)
 
 
+def _examples(rows: DataFrame) -> DataFrame:
+    """Described spans that validation settled, with their label, from rows of (_key, text)."""
+    found = with_candidates(rows, "text")
+    settled = F.filter("_failed", lambda s: (s.kind != CARD) | ~F.length(digits_of(s.found)).between(7, 13))
+    examples = F.concat(
+        F.transform(described(F.col("_strict")), lambda s: F.struct(s.alias("s"), F.lit(1.0).alias("label"))),
+        F.transform(described(settled), lambda s: F.struct(s.alias("s"), F.lit(0.0).alias("label"))),
+    )
+    table = found.select("_key", F.explode(examples).alias("e")).select("_key", "e.label", "e.s.*")
+    return table.withColumn("held_back", F.pmod(F.xxhash64("_key", "start"), F.lit(4)) == 0)
+
+
 def _printed(trees: str) -> list[str]:
     """The trees of a printed ensemble, each as its own lines."""
     return [part.split("\n", 1)[1].rstrip() for part in re.split(r"\n\s+(?=Tree \d+ )", trees)[1:]]

@@ -82,6 +82,12 @@ def test_trees_add_loosely_written_numbers_and_skip_failed_cards(spark):
     assert added == [[(pd_.PHONE, False)], [], []]
 
 
+def test_kinds_outside_the_fitted_sample_get_a_threshold(spark):
+    texts = [f"call +1 ({200 + k}) 555-{1000 + k} for order 4000 0000 0000 {1000 + 7 * k}" for k in range(200)]
+    docs = documents(spark, texts + ["host 10.0.0.1", "write to mail@example.org"])
+    assert set(pd_.fit_selector(docs, max_docs=20).thresholds) >= {pd_.EMAIL, pd_.IP, pd_.PHONE}
+
+
 def test_no_examples_give_an_empty_selector(spark):
     assert pd_.fit_selector(documents(spark, ["plain words"])) == pd_.Selector()
     assert pd_.fit_selector(documents(spark, ["x"]).where("false")) == pd_.Selector()
