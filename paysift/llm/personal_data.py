@@ -3,10 +3,12 @@
 Everything runs in Spark's own expressions.  Strict patterns with validation
 find e-mail addresses, IP addresses, payment cards and phone numbers.
 Looser generators propose further, possibly overlapping candidates: written
-out addresses, numbers grouped in other ways.  Gradient-boosted trees, fitted
+out addresses, and numbers grouped in other ways, of which a run of digit
+groups may hold several.  Gradient-boosted trees, fitted
 on format and context features of spans that validation settled, score the
 candidates; one threshold per kind, calibrated on rows held back from the
-fit, decides which are added.  The fitted trees are plain nested conditions,
+fit, decides which are accepted, and the best of those that overlap are added.
+The fitted trees are plain nested conditions,
 so scoring needs no shuffle and no exchange with another process.
 """
 
@@ -35,11 +37,17 @@ STRICT = (
     r"[0-9](?:[\x20-]?+[0-9])++",
     r"\+[0-9][\x20().0-9-]+[0-9]",
 )
-#: High-recall generators of further candidates.
-LOOSE = (
-    _RUN.format(_LOCAL) + r"\x20?+[(\[]at[)\]]\x20?+[A-Za-z0-9-]++(?:(?:\.|\x20?+[(\[]dot[)\]]\x20?+)[A-Za-z0-9-]++)++",
-    r"(?<![0-9A-Za-z])[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+(?![0-9A-Za-z])",
+#: Addresses written out in words.
+WRITTEN = (
+    _RUN.format(_LOCAL) + r"\x20?+[(\[]at[)\]]\x20?+[A-Za-z0-9-]++(?:(?:\.|\x20?+[(\[]dot[)\]]\x20?+)[A-Za-z0-9-]++)++"
 )
+#: A group of digits that no letter follows, save for an extension as in x12, and a run of groups with 7 digits or more.
+_GROUP = r"[0-9]++(?:(?![A-Za-z])|(?=[xX][0-9]|[eE]xt))"
+_GAP = r"[\x20().-]{1,2}+"
+NUMBERS = rf"(?<![0-9A-Za-z])(?=[0-9](?:[\x20().-]{{0,2}}+[0-9]){{6}}){_GROUP}(?:{_GAP}{_GROUP})*+"
+#: Usual grouping of phone and card numbers, which shows where a number ends among others written alike.
+USUAL = rf"^(?:(?:[0-9]{{1,3}}{_GAP})?[0-9]{{3}}{_GAP}[0-9]{{3}}{_GAP}[0-9]{{4}}|[0-9]{{4}}(?:{_GAP}[0-9]{{4}}){{3}}|[0-9]{{4}}{_GAP}[0-9]{{6}}{_GAP}[0-9]{{5}})$"
+MIN_DIGITS, MAX_DIGITS = 7, 19
 CONTEXT_CHARS = 24
 FEATURES = {
     "chars": lambda s: F.length(F.translate(s.found, "+", "")),
@@ -123,11 +131,60 @@ def _shape(found: Column) -> Column:
     return F.when(found.rlike(r"^[0-9]+(\.[0-9]+){3}$"), IP).when(n >= 14, CARD).otherwise(PHONE)
 
 
+def _numbers(run: Column) -> Column:
+    """Numbers that a run of digit groups may hold, in order of their end; ``run`` has fields run and groups.
+
+    A number is a row of whole groups.  It ends where the run does or at a
+    separator that it does not hold itself, unless it is grouped as usual.
+    """
+    whole, groups = run.run, run.groups
+
+    def joined(first: Column, n: Column) -> Column:
+        return F.array_join(F.transform(F.slice(groups, first + 1, n), lambda g: F.concat(g.before, g.found)), "")
+
+    def number(first: Column, last: Column) -> Column:
+        inner = F.transform(F.slice(groups, first + 2, last - first), lambda g: g.before)
+        outer = F.array_compact(F.array(F.get(groups, first).before, F.get(groups, last + 1).before))
+        return F.struct(
+            first.alias("first"),
+            F.get(groups, first).start.alias("start"),
+            F.get(groups, last).stop.alias("stop"),
+            F.concat(F.get(groups, first).found, joined(first + 1, last - first)).alias("found"),
+            F.arrays_overlap(inner, outer).alias("cut"),
+        )
+
+    def ending(last: Column) -> Column:
+        firsts = F.sequence(F.greatest(last - MAX_DIGITS + 1, F.lit(0)), last)
+        return F.filter(
+            F.transform(firsts, lambda first: number(first, last)),
+            lambda s: F.length(digits_of(s.found)).between(MIN_DIGITS, MAX_DIGITS) & (~s.cut | s.found.rlike(USUAL)),
+        )
+
+    def placed(s: Column) -> Column:
+        near = F.least(s.first, F.lit(CONTEXT_CHARS))
+        before = F.concat(whole.before, joined(s.first - near, near), F.get(groups, s.first).before)
+        return F.struct(
+            (whole.start + s.start).alias("start"),
+            (whole.start + s.stop).alias("stop"),
+            _shape(s.found).cast("int").alias("kind"),
+            s.found,
+            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
+        )
+
+    return F.transform(F.flatten(F.transform(F.sequence(F.lit(0), F.size(groups) - 1), ending)), placed)
+
+
 def with_candidates(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with columns _strict (accepted spans), _failed (strict matches that fail) and _loose (candidates)."""
+    """``docs`` with columns _strict (accepted spans), _failed (strict matches that fail) and _loose (candidates).
+
+    ``_loose`` holds an array for each place in the text; only candidates of one array may overlap.
+    """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     docs = docs.withColumns({f"_{KINDS[k]}": matches(body, STRICT[k], k) for k in range(4)})
-    docs = docs.withColumn("_loose", F.concat(matches(body, LOOSE[0], EMAIL), matches(body, LOOSE[1], _shape)))
+    runs = F.transform(
+        matches(body, NUMBERS, PHONE), lambda r: F.struct(r.alias("run"), matches(r.found, "[0-9]+", PHONE).alias("groups"))
+    )
+    docs = docs.withColumn("_loose", F.concat(F.array(matches(body, WRITTEN, EMAIL)), F.transform(runs, _numbers)))
 
     def settled(kind: int, good: bool) -> Column:
         return F.filter(f"_{KINDS[kind]}", lambda s: valid(kind, s.found) == good)
@@ -159,10 +216,33 @@ class Selector:
         margins = [weight * _tree(iter(tree.splitlines()), span) for tree, weight in zip(self.trees, self.weights)]
         return F.round(1 / (1 + F.exp(-2 * reduce(lambda a, b: a + b, margins))), 3)
 
-    def accepts(self, span: Column) -> Column:
-        """Whether a described span reaches the threshold of its kind."""
-        rules = [(span.as_kind == kind) & (self.score(span) >= least) for kind, least in self.thresholds.items()]
-        return reduce(lambda a, b: a | b, rules, F.lit(False))
+    def accepted(self, spans: Column) -> Column:
+        """Those of the described spans that reach the threshold of their kind: (start, stop, kind, score)."""
+        if not self.thresholds:
+            return F.transform(F.slice(spans, 1, 0), lambda s: F.struct(s.start, s.stop, s.as_kind, F.lit(0.0).alias("score")))
+        scored = F.transform(spans, lambda s: F.struct(s.start, s.stop, s.as_kind, self.score(s).alias("score")))
+        rules = [lambda s, k=kind, t=least: (s.as_kind == k) & (s.score >= t) for kind, least in self.thresholds.items()]
+        return F.filter(scored, lambda s: reduce(lambda a, b: a | b, [rule(s) for rule in rules]))
+
+
+def best_apart(spans: Column) -> Column:
+    """Spans that do not overlap and have the largest sum of scores; of equal sums, the one that covers more.
+
+    ``spans`` is in order of the ends.  The best choice up to each end is
+    kept for as many ends as a number of ``MAX_DIGITS`` groups can reach back.
+    """
+    reach = MAX_DIGITS * MAX_DIGITS
+    nothing = F.struct(F.lit(0).alias("stop"), F.lit(0.0).alias("total"), F.slice(spans, 1, 0).alias("kept"))
+
+    def add(choices: Column, s: Column) -> Column:
+        before = F.element_at(F.filter(choices, lambda c: c.stop <= s.start), -1)
+        total = before.total + s.score + (s.stop - s.start) * 1e-6
+        choice = F.struct(s.stop.alias("stop"), total.alias("total"), F.concat(before.kept, F.array(s)).alias("kept"))
+        recent = F.slice(choices, F.greatest(F.size(choices) - reach, F.lit(0)) + 1, reach)
+        return F.when(total > F.element_at(choices, -1).total, F.concat(recent, F.array(choice))).otherwise(choices)
+
+    chosen = F.aggregate(spans, F.array(nothing), add, lambda choices: F.element_at(choices, -1).kept)
+    return F.when(F.size(spans) > 1, chosen).otherwise(spans)
 
 
 def _tree(lines: Iterator[str], span: Column) -> Column:
@@ -255,9 +335,13 @@ def find_personal_data(docs: DataFrame, selector: Selector, text: str = "text",
     """
     rows = with_candidates(docs, text)
     base = F.transform("_strict", lambda s: F.struct(s.start, s.stop, s.kind, F.lit(True).alias("strict")))
-    loose = F.filter("_loose", lambda s: ~F.exists("_strict", lambda t: (s.start < t.stop) & (t.start < s.stop)))
+
+    def free(group: Column) -> Column:
+        return F.filter(group, lambda s: ~F.exists("_strict", lambda t: (s.start < t.stop) & (t.start < s.stop)))
+
+    accepted = F.transform("_loose", lambda group: selector.accepted(described(free(group))))
     added = F.transform(
-        F.filter(described(loose), selector.accepts),
+        F.flatten(F.transform(accepted, best_apart)),
         lambda s: F.struct(s.start, s.stop, s.as_kind.alias("kind"), F.lit(False).alias("strict")),
     )
 

@@ -81,6 +81,15 @@ def test_trees_add_loosely_written_numbers_and_skip_failed_cards(spark):
     added = [[(s.kind, s.strict) for s in r.pii] for r in pd_.find_personal_data(probe, selector).orderBy("doc_id").collect()]
     assert added == [[(pd_.PHONE, False)], [], []]
 
+    rows = [
+        ("call 212-555-0100 415-555-0199 now", ["212-555-0100", "415-555-0199"]),
+        ("call 212-555-0100 10.0.0.1", ["212-555-0100", "10.0.0.1"]),
+        ("call 212-555-0100x12", ["212-555-0100"]),
+        ("call 1 (212) 555-0100 today", ["1 (212) 555-0100"]),
+    ]
+    found = pd_.find_personal_data(documents(spark, [text for text, _ in rows]), selector).orderBy("doc_id").collect()
+    assert [[r.text[s.start : s.stop] for s in r.pii] for r in found] == [numbers for _, numbers in rows]
+
 
 def test_kinds_outside_the_fitted_sample_get_a_threshold(spark):
     texts = [f"call +1 ({200 + k}) 555-{1000 + k} for order 4000 0000 0000 {1000 + 7 * k}" for k in range(200)]
@@ -88,6 +97,13 @@ def test_kinds_outside_the_fitted_sample_get_a_threshold(spark):
     assert set(pd_.fit_selector(docs, max_docs=20).thresholds) >= {pd_.EMAIL, pd_.IP, pd_.PHONE}
 
 
+def test_numbers_written_alike_are_proposed_one_by_one(spark):
+    docs = documents(spark, ["call 212 555 0100 415 555 0199 now", "4000 0000 0000 1001", "1 2 3 4 5 6 7 8 9 " * 200])
+    rows = pd_.with_candidates(docs, "text").orderBy("doc_id").collect()
+    found = [[s.found for group in r._loose for s in group] for r in rows]
+    assert found == [["212 555 0100", "415 555 0199"], ["4000 0000 0000 1001"], []]
+
+
 def test_no_examples_give_an_empty_selector(spark):
     assert pd_.fit_selector(documents(spark, ["plain words"])) == pd_.Selector()
     assert pd_.fit_selector(documents(spark, ["x"]).where("false")) == pd_.Selector()
