@@ -1,7 +1,9 @@
 """License notices in texts, by an exact set-similarity join with license templates.
 
-A text block (a line) matches a template when it holds at least a given share
-of the template's distinct words.  Three filters leave only few blocks to
+A text block matches a template when it holds at least a given share of the
+template's distinct words.  Blocks are the lines, and, since notices are often
+wrapped, all runs of about as many words as the template has, across line
+breaks.  Three filters, first on the whole text, leave only few blocks to
 verify, and none of them loses a match:
 
 * prefix: with the template's words ordered by how rare they are in the whole
@@ -52,10 +54,13 @@ class TemplateIndex:
     def __init__(self, templates: Mapping[str, str], frequency: Mapping[bytes, int], threshold: float) -> None:
         self.words: dict[str, list[bytes]] = {}
         self.needed: dict[str, int] = {}
+        #: Words in a block that spans lines: some may be added to a template, as some may be missing.
+        self.widths: dict[str, int] = {}
         self.prefixes: dict[bytes, list[tuple[str, int]]] = {}
         for label, text in templates.items():
             words = sorted(set(letter_words(text.encode())), key=lambda w: (frequency.get(w, 0), w))
             self.words[label] = words
+            self.widths[label] = math.ceil(len(letter_words(text.encode())) / threshold - 1e-9)
             self.needed[label] = max(1, math.ceil(threshold * len(words) - 1e-9))
             for place, word in enumerate(words[: len(words) - self.needed[label] + 1]):
                 self.prefixes.setdefault(word, []).append((label, place))
@@ -76,6 +81,23 @@ class TemplateIndex:
                 out[label] = shared / len(words)
         return out
 
+    def nearby(self, words: list[bytes], label: str) -> float:
+        """Largest share of a template's words in any block of its width, or 0 if that is too little."""
+        wanted = set(self.words[label])
+        places = [at for at, word in enumerate(words) if word in wanted]
+        inside: Counter = Counter()
+        first = best = 0
+        for at in places:
+            inside[words[at]] += 1
+            while places[first] <= at - self.widths[label]:
+                gone = words[places[first]]
+                inside[gone] -= 1
+                if not inside[gone]:
+                    del inside[gone]
+                first += 1
+            best = max(best, len(inside))
+        return best / len(wanted) if best >= self.needed[label] else 0.0
+
 
 def _phrase_places(words: list[bytes], phrases: Mapping[str, list[bytes]]) -> list[tuple[int, str]]:
     """Word numbers where a phrase begins, with its label."""
@@ -115,8 +137,8 @@ def find_licenses(
 
     Returns doc_id, n_words, ``places`` (word numbers where a phrase of
     ``PHRASES`` begins, sorted), ``phrases`` (their labels), ``templates``
-    (labels of the templates of which some line holds at least ``threshold`` of
-    the words) and ``score`` (the largest share held by any line, 1 for a
+    (labels of the templates of which some block holds at least ``threshold`` of
+    the words) and ``score`` (the largest share held by any block, 1 for a
     phrase, else 0).  Missing and empty texts hold nothing.  ``templates`` are
     few and short by nature: they travel with the job.  Other columns are
     ignored.
@@ -129,8 +151,9 @@ def find_licenses(
     def judge(raw: bytes) -> tuple:
         words = letter_words(raw)
         places = _phrase_places(words, phrases)
-        best: dict[str, float] = {}
-        if not index.prefixes.keys().isdisjoint(words):
+        possible = index.containment(set(words))
+        best = {label: share for label in possible if (share := index.nearby(words, label))}
+        if possible:
             for line in raw.split(b"\n"):
                 for label, share in index.containment(set(letter_words(line))).items():
                     best[label] = max(share, best.get(label, 0.0))
