@@ -7,11 +7,14 @@ and, where a job needs them, ``benchmark.parquet`` (item_id, text) and
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm import (
     decontamination,
+    filter_audit,
     language_model,
     licenses,
     near_duplicates,
@@ -21,6 +24,7 @@ from paysift.llm import (
     secrets,
     sharding,
     toxicity,
+    vector_codes,
 )
 from paysift.llm.words import id_remainder
 from paysift.session import read_table
@@ -172,3 +176,16 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(every, ",").alias("labels"),
         "score",
     )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector as four one-byte codes, with the squared error of the coding."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"), parts=4, entries=256, rounds=4)
+    digest = sha256(",".join(str(x) for x in books.ravel().tolist()).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per source, at every step of every order they could run in."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
