@@ -69,6 +69,10 @@ class BallTree:
             bounds = np.append(np.stack([low, low + size // 2], axis=1).ravel(), len(points))
         return cls(order, *map(np.concatenate, (starts, stops, centres, radii)), sum(map(len, starts[:-1])))
 
+    def leaf_sizes(self) -> np.ndarray:
+        """Number of points in every leaf."""
+        return (self.stop - self.start)[self.leaves_from :]
+
     def below(self, balls: np.ndarray) -> np.ndarray:
         """Both children of each ball; a leaf stands for itself, twice."""
         leaf = (balls >= self.leaves_from)[:, None]
@@ -94,21 +98,11 @@ def _possible(parts: BallTree, entries: BallTree) -> tuple[np.ndarray, np.ndarra
         done.append((ball[settled], group[settled]))
         ball, group = ball[~settled], group[~settled]
         down, across = parts.below(ball), entries.below(group)
-        pairs = np.stack([np.repeat(down, 2, axis=1).ravel(), np.tile(across, (1, 2)).ravel()], axis=1)
-        pairs = np.unique(pairs, axis=0)
-        ball, group = pairs[:, 0], pairs[:, 1]
+        pairs = np.unique(np.repeat(down, 2, axis=1).ravel() << 32 | np.tile(across, (1, 2)).ravel())
+        ball, group = pairs >> 32, pairs & 0xFFFFFFFF
     return tuple(map(np.concatenate, zip(*done)))
 
 
-def squared_distances(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """Exact squared distances between all integer ``points`` and ``entries``."""
-    largest = max(int(np.abs(points).max(initial=0)), int(np.abs(entries).max(initial=0)))
-    if 4 * points.shape[1] * largest**2 < EXACT:
-        a, b = points.astype(np.float64), entries.astype(np.float64)
-        return (np.square(a).sum(axis=1)[:, None] + np.square(b).sum(axis=1) - 2 * (a @ b.T)).astype(np.int64)
-    return np.stack([np.square(points - entry).sum(axis=1) for entry in entries], axis=1)
-
-
 def assign(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nearest entry of every integer point (ties: the first), and the sum and number of points per entry."""
     parts, groups = BallTree.over(points, LEAF_PARTS), BallTree.over(entries, 1)
@@ -119,19 +113,32 @@ def assign(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndar
     balls, leaves = _possible(parts, groups)
     sort = np.argsort(balls, kind="stable")
     head = np.flatnonzero(np.diff(balls[sort], prepend=-1))
+    leaf_of = np.empty(len(entries), np.int64)
+    leaf_of[groups.order] = np.repeat(np.arange(groups.leaves_from, len(groups.start)), groups.leaf_sizes())
+    uncertain = np.zeros(len(points), bool)
+    # Whole numbers in double precision while they are small enough to stay exact: same result, faster products.
+    largest = max(int(np.abs(points).max()), int(np.abs(entries).max()))
+    number = np.float64 if 4 * points.shape[1] * largest**2 < EXACT else np.int64
+    doubled, targets = 2 * inside.astype(number), entries.astype(number)
+    lengths = np.square(targets).sum(axis=1)
     for ball, at in zip(balls[sort][head], np.split(leaves[sort], head[1:])):
         start, stop = parts.start[ball], parts.stop[ball]
-        left = np.sort(np.concatenate([groups.order[groups.start[g] : groups.stop[g]] for g in at]))
+        open_leaf = np.zeros(len(groups.start), bool)
+        open_leaf[at] = True
+        left = np.flatnonzero(open_leaf[leaf_of])
         if len(left) == 1:
             nearest[start:stop] = left[0]
             sums[left[0]] += before[stop] - before[start]
             sizes[left[0]] += stop - start
-            continue
-        members = inside[start:stop]
-        best = left[squared_distances(members, entries[left]).argmin(axis=1)]
-        nearest[start:stop] = best
-        np.add.at(sums, best, members)
-        sizes += np.bincount(best, minlength=len(entries))
+        else:
+            gaps = lengths[left] - doubled[start:stop] @ targets[left].T
+            nearest[start:stop] = left[gaps.argmin(axis=1)]
+            uncertain[start:stop] = True
+    by_entry = np.flatnonzero(uncertain)[np.argsort(nearest[uncertain], kind="stable")]
+    if len(by_entry):
+        used, first, n = np.unique(nearest[by_entry], return_index=True, return_counts=True)
+        sums[used] += np.add.reduceat(inside[by_entry], first)
+        sizes[used] += n
     out = np.empty_like(nearest)
     out[parts.order] = nearest
     return out, sums, sizes
