@@ -20,6 +20,7 @@ from paysift.llm import (
     near_duplicates,
     packing,
     personal_data,
+    repeated_passages,
     repetition,
     secrets,
     sharding,
@@ -186,6 +187,18 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes in 200-byte strings that occur twice or more in the corpus, and a digest of the rest."""
+    found = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"), length=200)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove per source, at every step of every order they could run in."""
     return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
