@@ -41,7 +41,7 @@ from paysift.session import fresh_dir, lineage_cut
 PRIOR = 1000.0
 END = b""
 #: Text bytes behind one shard of the model.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: Texts and tokens worked on at once.
 BATCH_TEXTS, BATCH_TOKENS = 60_000, 1 << 21
 #: Words above this share of all tokens are spread over the shards; there are at most 1 / FREQUENT of them.
@@ -157,11 +157,14 @@ def _trie(
     shard: int, words: np.ndarray, previous: np.ndarray, n: np.ndarray, tokens: int, frequent: dict[int, int]
 ) -> dict:
     """One shard as Elias-Fano levels; ``n`` counts each (word, previous word) and pairs may repeat."""
-    known, word = np.unique(words, return_inverse=True)
-    key = word << CONTEXT_BITS | previous
+    known = np.unique(words)
+    key = np.searchsorted(known, words)
+    key <<= CONTEXT_BITS
+    key |= previous
     order = np.argsort(key)
     pairs, sizes = _by_word(key[order])
     counts = np.add.reduceat(n[order], np.cumsum(sizes) - sizes)
+    del key, order
     owner = pairs >> CONTEXT_BITS
     totals = np.bincount(owner, counts, minlength=len(known)).astype(np.int64)
     pointers = np.cumsum(np.bincount(owner, minlength=len(known)))

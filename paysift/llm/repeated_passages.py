@@ -247,8 +247,9 @@ def repeated_spans(texts: DataFrame, length: int, crowd: int = CROWD) -> DataFra
     shared = _stored(places.where("one <> other").select("mark"), "shared-marks")
     runs = _stored(runs.join(shared, "mark", "left_semi"), "shared-runs")
 
-    bodies = runs.groupBy("mark", "body").agg(F.min(place).alias("one"), F.max(place).alias("other"))
-    variants = bodies.groupBy("mark").agg(F.count("*").alias("variants"))
+    # Stored first, as Spark splits a crowded key of a join only if no aggregation stands between it and the shuffle.
+    bodies = _stored(runs.groupBy("mark", "body").agg(F.min(place).alias("one"), F.max(place).alias("other")), "run-bodies")
+    variants = _stored(bodies.groupBy("mark").agg(F.count("*").alias("variants")), "mark-variants")
     judged = runs.join(bodies, ["mark", "body"]).join(variants, "mark")
     judged = _stored(judged.withColumn("place", place), "judged-runs")
     whole = judged.where("one <> other").select("text_key", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
