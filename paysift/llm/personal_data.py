@@ -15,7 +15,7 @@ so scoring needs no shuffle and no exchange with another process.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -49,6 +49,8 @@ NUMBERS = rf"(?<![0-9A-Za-z])(?=[0-9](?:[\x20().-]{{0,2}}+[0-9]){{6}}){_GROUP}(?
 USUAL = rf"^(?:(?:[0-9]{{1,3}}{_GAP})?[0-9]{{3}}{_GAP}[0-9]{{3}}{_GAP}[0-9]{{4}}|[0-9]{{4}}(?:{_GAP}[0-9]{{4}}){{3}}|[0-9]{{4}}{_GAP}[0-9]{{6}}{_GAP}[0-9]{{5}})$"
 MIN_DIGITS, MAX_DIGITS = 7, 19
 CONTEXT_CHARS = 24
+#: Items whose offsets are added up together.
+BLOCK = 64
 FEATURES = {
     "chars": lambda s: F.length(F.translate(s.found, "+", "")),
     "digits": lambda s: F.length(digits_of(s.found)),
@@ -99,6 +101,33 @@ def valid(kind: int, text: Column) -> Column:
     }[kind]()
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def in_blocks(items: Column, length: Callable[[Column], Column], place: Callable[[Column, Column], Column]) -> Column:
+    """``place(item, offset)`` per item, where the offset is the total ``length`` of all items before it.
+
+    Arrays cannot grow in place, so offsets are added up block by block; the
+    time of a text with many items stays in proportion to them.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+
+    def offsets(block: Column, first: Column) -> Column:
+        return F.aggregate(block, F.array(first), lambda at, i: F.concat(at, F.array(F.element_at(at, -1) + length(i))))
+
+    blocks = F.transform(starts, lambda at: F.slice(items, at, BLOCK))
+    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda n, i: n + length(i)))
+    firsts = F.aggregate(totals, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+    placed = F.zip_with(
+        blocks, F.slice(firsts, 1, F.size(blocks)), lambda block, first: F.zip_with(
+            block, F.slice(offsets(block, first), 1, F.size(block)), place
+        )
+    )
+    return F.flatten(placed)
+
+
 def matches(text: Column, pattern: str, kind: Column | int) -> Column:
     """All matches from left to right: array of (start, stop, kind, found, before), in code points.
 
@@ -108,21 +137,21 @@ def matches(text: Column, pattern: str, kind: Column | int) -> Column:
     pairs = F.zip_with(found, F.split(text, pattern, -1), lambda m, gap: F.struct(m.alias("m"), gap.alias("gap")))
     empty = F.array().cast("array<struct<start:int,stop:int,kind:int,found:string,before:string>>")
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state.at + F.length(pair.gap)
-        stop = start + F.length(pair.m)
-        span = F.struct(
+    def span(pair: Column, at: Column) -> Column:
+        start = at + F.length(pair.gap)
+        return F.struct(
             start.alias("start"),
-            stop.alias("stop"),
+            (start + F.length(pair.m)).alias("stop"),
             (kind(pair.m) if callable(kind) else F.lit(kind)).cast("int").alias("kind"),
             pair.m.alias("found"),
             F.right(pair.gap, F.lit(CONTEXT_CHARS)).alias("before"),
         )
-        return F.struct(stop.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
 
-    state = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    all_spans = F.aggregate(F.filter(pairs, lambda p: p.m.isNotNull()), state, add, lambda s: s.spans)
-    return F.when(text.rlike(pattern), all_spans).otherwise(empty)
+    whole = once(
+        F.filter(pairs, lambda p: p.m.isNotNull()),
+        lambda p: in_blocks(p, lambda pair: F.length(pair.gap) + F.length(pair.m), span),
+    )
+    return F.when(text.rlike(pattern), whole).otherwise(empty)
 
 
 def _shape(found: Column) -> Column:

@@ -50,8 +50,12 @@ TEXTS = [
 ]
 
 
+#: Long tables of numbers.
+TABLES = [sep.join(str(10 + k * k % 90) for k in range(n)) for sep, n in ((",", 100_000), (", ", 20_000), (" ", 5_000))]
+
+
 def test_strict_spans_match_regular_expressions(spark):
-    texts = odd_texts() + TEXTS
+    texts = odd_texts() + TEXTS + TABLES
     docs = documents(spark, texts)
     found = pd_.find_personal_data(docs, pd_.Selector()).collect()
     assert len(found) == len(texts)
