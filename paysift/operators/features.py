@@ -1,29 +1,15 @@
-"""Per-transaction fraud features: balance errors, flags, time, and account history.
-
-Account history (recency, running totals, 1- and 24-hour bursts) is computed
-in two levels so that a hot account does not land in a single task:
-
-1. rows are aggregated per piece: an account, a step, and a stretch of the
-   order inside that step.  The per-account windows (lag, running sums, range
-   frames over steps) run over that compact table;
-2. the results are joined back to the rows on the same key, and only rows of
-   one piece are ordered by a window.
-
-Pieces follow from a row's own values, so an hour in which one account takes a
-third of all rows spreads over many tasks, and every table takes the same path.
-NULL accounts form one account; NULL steps sort first and never fall in a range
-frame.
-"""
+"""Per-transaction fraud features: balance errors, flags, time, and account history."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.numeric import day_of_week, flag, hour_of_day, money_sum
-from paysift.schemas import BUSINESS_COLUMNS, FEATURE_COLUMNS, LABEL, RISKY_TYPES
+from paysift.functions.numeric import day_of_week, flag, hour_of_day
+from paysift.operators.history import account_history
+from paysift.schemas import BUSINESS_COLUMNS, FEATURE_COLUMNS, RISKY_TYPES
 
 # Tie-break for silver without an id: the other business columns, in order.
 SILVER_TIEBREAK = [c for c in BUSINESS_COLUMNS if c != "step"]
@@ -89,192 +75,6 @@ def row_features(df: DataFrame, tolerance: float = 0.0) -> DataFrame:
     return account_state_flags(time_context(type_flags(balance_errors(df, tolerance))))
 
 
-_KEYS = ["_kn", "_kv", "_sn", "_sv", "_piece"]
-
-# Row ids in one piece, and so the most rows that one window orders.
-PIECE_IDS = 1 << 20
-
-
-def _piece(df: DataFrame, order_cols: Sequence[str]) -> Column:
-    """Which stretch of the in-step order a row lies in; never decreases along that order.
-
-    Made of the order columns up to the first number, which is coarsened: ids to
-    blocks of ``PIECE_IDS``, amounts to whole square roots (NaN sorts last).
-    """
-    types = dict(df.dtypes)
-    parts = []
-    for name in order_cols:
-        c = F.col(name)
-        if types[name] in ("int", "bigint"):
-            return F.struct(*parts, F.floor(c / F.lit(PIECE_IDS)).alias(name))
-        if types[name] == "double":
-            root = F.floor(F.signum(c) * F.sqrt(F.abs(c)))
-            return F.struct(*parts, F.when(F.isnan(c), F.lit((1 << 63) - 1)).otherwise(root).alias(name))
-        parts.append(c)
-    return F.struct(*parts)
-
-
-def _surrogates(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
-    """Plain-equality stand-ins for the null-safe (account, step) key, and the piece."""
-    return df.withColumns(
-        {
-            "_kn": F.col(key).isNull(),
-            "_kv": F.coalesce(F.col(key).cast("string"), F.lit("")),
-            "_sn": F.col("step").isNull(),
-            "_sv": F.coalesce(F.col("step").cast("int"), F.lit(0)),
-            "_piece": _piece(df, order_cols),
-        }
-    )
-
-
-def account_history(
-    df: DataFrame,
-    key: str,
-    prefix: str,
-    order_cols: Sequence[str] = ("txn_id",),
-    recency: bool = True,
-    history: bool = False,
-    fraud_history: bool = False,
-    burst_1h: bool = False,
-    burst_24h: bool = False,
-    amount: str = "amount",
-    label: str = LABEL,
-    source: DataFrame | None = None,
-    prior: DataFrame | None = None,
-    prior_steps: DataFrame | None = None,
-) -> DataFrame:
-    """Add per-account history columns to every row of ``df``.
-
-    Rows of one ``key`` are ordered by step (NULL first) then ``order_cols``.
-    Columns added, by switch:
-
-    * recency: ``{prefix}_prev_step`` (step of the previous row, 0 when none or
-      NULL) and ``{prefix}_delta_step`` (step minus it, -1 when undefined);
-    * history: ``{prefix}_count_past``, ``{prefix}_sum_amount_past`` over all
-      earlier rows; fraud_history: ``{prefix}_hist_fraud``;
-    * burst_1h / burst_24h: ``{prefix}_tx_count_1h``, ``{prefix}_amount_sum_1h``,
-      ``{prefix}_tx_count_24h``, ``{prefix}_amount_sum_24h`` over rows with
-      step in [s-1, s-1] and [s-24, s-1]; the row's own step never counts.
-
-    Money sums are exact decimal sums returned as doubles.  ``source`` holds
-    the rows whose history counts (by default ``df`` itself); passing the rows
-    before earlier joins keeps the per-step aggregation off those joins.
-
-    ``prior`` and ``prior_steps`` carry history from rows processed earlier
-    (all of them at earlier steps): ``prior`` has one row per account
-    (``key``, ``has_rows``, ``last_step``, ``cnt``, ``amt``, ``fr``) and
-    ``prior_steps`` the per-step totals (``key``, ``step``, ``n``, ``amt``)
-    of the last hours, for the range frames.
-    """
-    order_cols = list(order_cols)
-    base = _surrogates(df, key, order_cols)
-    ordkey = F.struct(*[F.col(c) for c in order_cols]) if len(order_cols) > 1 else F.col(order_cols[0])
-
-    hist = base if source is None else _surrogates(source, key, order_cols)
-    per_piece = hist.groupBy(*_KEYS).agg(
-        F.count(F.lit(1)).alias("_n"),
-        money_sum(F.col(amount)).alias("_amt"),
-        F.sum(F.col(label)).alias("_fr"),
-        F.min(ordkey).alias("_first"),
-    )
-    per_piece = per_piece.withColumn("_step", F.when(~F.col("_sn"), F.col("_sv")))
-    zero_money = F.lit(0).cast("decimal(38,2)")
-    if prior is not None:
-        p = prior.select(
-            F.col(key).isNull().alias("_kn"),
-            F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_kv"),
-            F.col("has_rows").alias("_p_has"),
-            F.col("last_step").alias("_p_last"),
-            F.col("cnt").alias("_p_cnt"),
-            F.col("amt").cast("decimal(38,2)").alias("_p_amt"),
-            F.col("fr").alias("_p_fr"),
-        )
-        per_piece = per_piece.join(p, ["_kn", "_kv"], "left")
-    else:
-        per_piece = per_piece.withColumns(
-            {"_p_has": F.lit(False), "_p_last": F.lit(None).cast("int"), "_p_cnt": F.lit(0).cast("bigint"),
-             "_p_amt": zero_money, "_p_fr": F.lit(0).cast("bigint")}
-        )
-    by_step = Window.partitionBy("_kn", "_kv").orderBy(F.col("_step").asc_nulls_first())
-    w = Window.partitionBy("_kn", "_kv").orderBy(F.col("_step").asc_nulls_first(), "_piece")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    step_cols: dict[str, Column] = {}
-    if recency:
-        in_range = F.lag(F.lit(True)).over(w).isNotNull()
-        step_cols["_g_prev"] = F.when(in_range, F.lag("_step").over(w)).otherwise(F.col("_p_last"))
-        step_cols["_g_has_prev"] = in_range | F.coalesce(F.col("_p_has"), F.lit(False))
-    if history:
-        step_cols["_g_cnt"] = F.coalesce(F.col("_p_cnt"), F.lit(0)) + F.coalesce(F.sum("_n").over(before), F.lit(0))
-        step_cols["_g_amt"] = F.coalesce(F.col("_p_amt"), zero_money) + F.coalesce(F.sum("_amt").over(before), zero_money)
-    if fraud_history:
-        step_cols["_g_fr"] = F.coalesce(F.col("_p_fr"), F.lit(0)) + F.coalesce(F.sum("_fr").over(before), F.lit(0))
-    bursts = [h for on, h in ((burst_1h, 1), (burst_24h, 24)) if on]
-    if bursts and prior_steps is None:
-        for hours in bursts:
-            frame = by_step.rangeBetween(-hours, -1)
-            step_cols[f"_g_cnt_{hours}h"] = F.coalesce(F.sum("_n").over(frame), F.lit(0))
-            step_cols[f"_g_amt_{hours}h"] = F.coalesce(F.sum("_amt").over(frame), zero_money)
-    per_piece = per_piece.withColumns(step_cols)
-    if bursts and prior_steps is not None:
-        earlier = prior_steps.select(
-            F.col(key).isNull().alias("_kn"),
-            F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_kv"),
-            F.col("step").cast("int").alias("_step"),
-            F.col("n").alias("_n"),
-            F.col("amt").cast("decimal(38,2)").alias("_amt"),
-            F.lit(False).alias("_in"),
-        )
-        steps_all = per_piece.where(~F.col("_sn")).select(
-            "_kn", "_kv", "_piece", "_step", "_n", "_amt", F.lit(True).alias("_in")
-        )
-        steps_all = steps_all.unionByName(earlier, allowMissingColumns=True)
-        ranged = {}
-        for hours in bursts:
-            frame = by_step.rangeBetween(-hours, -1)
-            ranged[f"_g_cnt_{hours}h"] = F.coalesce(F.sum("_n").over(frame), F.lit(0))
-            ranged[f"_g_amt_{hours}h"] = F.coalesce(F.sum("_amt").over(frame), zero_money)
-        sums = steps_all.withColumns(ranged).where(F.col("_in")).select(
-            "_kn", "_kv", F.lit(False).alias("_sn"), F.col("_step").alias("_sv"), "_piece", *ranged.keys()
-        )
-        per_piece = per_piece.join(sums, _KEYS, "left")
-    per_piece = per_piece.withColumnRenamed("_n", "_g_n").drop(
-        "_amt", "_fr", "_step", "_p_has", "_p_last", "_p_cnt", "_p_amt", "_p_fr"
-    )
-
-    step = F.col("step")
-    zero = F.lit(0)
-    rows = base.join(per_piece, _KEYS, "inner")
-    out: dict[str, Column] = {}
-    if recency:
-        is_first = ordkey.eqNullSafe(F.col("_first"))
-        prev_first = F.when(F.col("_g_has_prev"), F.coalesce(F.col("_g_prev"), zero)).otherwise(zero)
-        delta_first = F.when(
-            F.col("_g_has_prev") & F.col("_g_prev").isNotNull() & step.isNotNull(), step - F.col("_g_prev")
-        ).otherwise(F.lit(-1))
-        out[f"{prefix}_prev_step"] = F.when(is_first, prev_first).otherwise(F.coalesce(step, zero)).cast("int")
-        out[f"{prefix}_delta_step"] = F.when(is_first, delta_first).otherwise(
-            F.when(step.isNotNull(), zero).otherwise(F.lit(-1))
-        ).cast("int")
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    in_piece = Window.partitionBy(*_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    if history:
-        amount_before = F.coalesce(money_sum(F.col(amount)).over(in_piece), zero_money)
-        out[f"{prefix}_count_past"] = (F.col("_g_cnt") + F.count(F.lit(1)).over(in_piece)).cast("bigint")
-        out[f"{prefix}_sum_amount_past"] = (F.col("_g_amt") + amount_before).cast("double")
-    if fraud_history:
-        fraud_before = F.coalesce(F.sum(F.col(label)).over(in_piece), zero)
-        out[f"{prefix}_hist_fraud"] = (F.col("_g_fr") + fraud_before).cast("bigint")
-    for hours in bursts:
-        out[f"{prefix}_tx_count_{hours}h"] = F.when(step.isNull(), zero).otherwise(
-            F.col(f"_g_cnt_{hours}h")
-        ).cast("bigint")
-        out[f"{prefix}_amount_sum_{hours}h"] = F.when(step.isNull(), F.lit(0.0)).otherwise(
-            F.col(f"_g_amt_{hours}h").cast("double")
-        )
-    result = rows.withColumns(out)
-    return result.drop(*_KEYS, *[c for c in result.columns if c.startswith("_g_")], "_first")
-
-
 def fill_numeric_defaults(df: DataFrame) -> DataFrame:
     """Every NULL or NaN in a numeric column becomes 0; text keeps its NULLs."""
     fixes = {}

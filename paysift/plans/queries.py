@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.operators import clean, evaluation, features, model, profile, risk, tracing
+from paysift.operators.history import account_history
 from paysift.plans import jobs
 from paysift.schemas import LABEL
 from paysift.session import fresh_dir, lineage_cut, output_root, read_table
@@ -230,19 +231,19 @@ def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orig_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per risky transaction: the sender's previous risky step and the hours since it."""
-    out = features.account_history(_risky(spark, data_dir), "nameOrig", "orig", recency=True)
+    out = account_history(_risky(spark, data_dir), "nameOrig", "orig", recency=True)
     return out.select("txn_id", "orig_prev_step", "orig_delta_step")
 
 
 def dest_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per risky transaction: the receiver's previous risky step and the hours since it."""
-    out = features.account_history(_risky(spark, data_dir), "nameDest", "dest", recency=True)
+    out = account_history(_risky(spark, data_dir), "nameDest", "dest", recency=True)
     return out.select("txn_id", "dest_prev_step", "dest_delta_step")
 
 
 def dest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per risky transaction: the receiver's earlier count, amount and frauds."""
-    out = features.account_history(
+    out = account_history(
         _risky(spark, data_dir), "nameDest", "dest", recency=False, history=True, fraud_history=True
     )
     return out.select("txn_id", "dest_count_past", "dest_sum_amount_past", "dest_hist_fraud")
@@ -250,7 +251,7 @@ def dest_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dest_burst_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per risky transaction: the receiver's count and amount in the previous 1 and 24 hours."""
-    out = features.account_history(
+    out = account_history(
         _risky(spark, data_dir), "nameDest", "dest", recency=False, burst_1h=True, burst_24h=True
     )
     return out.select("txn_id", "dest_tx_count_1h", "dest_amount_sum_1h", "dest_tx_count_24h", "dest_amount_sum_24h")
@@ -258,7 +259,7 @@ def dest_burst_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orig_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per risky transaction: the sender's earlier count and amount, overall and in 24 hours."""
-    out = features.account_history(
+    out = account_history(
         _risky(spark, data_dir), "nameOrig", "orig", recency=False, history=True, burst_24h=True
     )
     return out.select("txn_id", "orig_count_past", "orig_sum_amount_past", "orig_tx_count_24h", "orig_amount_sum_24h")
@@ -266,7 +267,7 @@ def orig_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orig_burst_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per risky transaction: the sender's count and amount in the previous 1 and 24 hours."""
-    out = features.account_history(
+    out = account_history(
         _risky(spark, data_dir), "nameOrig", "orig", recency=False, burst_1h=True, burst_24h=True
     )
     return out.select("txn_id", "orig_tx_count_1h", "orig_amount_sum_1h", "orig_tx_count_24h", "orig_amount_sum_24h")

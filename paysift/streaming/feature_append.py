@@ -18,12 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions.numeric import money_sum
-from paysift.operators.features import (
-    account_history,
-    fill_numeric_defaults,
-    risky_only,
-    row_features,
-)
+from paysift.operators.features import fill_numeric_defaults, risky_only, row_features
+from paysift.operators.history import account_history
 from paysift.schemas import FEATURE_COLUMNS, LABEL
 from paysift.streaming.fs import has_data_files
 

@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import typed_rows
-from paysift.operators.features import PIECE_IDS, account_history, transaction_features
+from paysift.operators.features import transaction_features
+from paysift.operators.history import account_history
 
 WINDOW_CASE = [
     (1, 1, "TRANSFER", 100.0, "A", "X", 1),
@@ -86,10 +87,10 @@ def random_rows(seed, n=300):
     return rows
 
 
-@pytest.mark.parametrize("seed,spread", [(1, 1), (3, PIECE_IDS // 2000)])
+@pytest.mark.parametrize("seed,spread", [(1, 1), (3, 500)])
 @pytest.mark.parametrize("key,prefix,index", [("nameOrig", "orig", 4), ("nameDest", "dest", 5)])
 def test_history_matches_brute_force(spark, seed, spread, key, prefix, index):
-    """With spread ids, the rows of one account and step lie in many pieces."""
+    """The busy accounts lie in several stretches each."""
     rows = [(r[0] * spread, *r[1:]) for r in random_rows(seed)]
     df = typed_rows(spark, rows).where(F.col("type").isin("CASH_OUT", "TRANSFER"))
     out = account_history(df, key, prefix, recency=True, history=True, fraud_history=True, burst_1h=True,
@@ -132,13 +133,16 @@ def test_plan_has_no_python_and_one_big_exchange_per_account(spark, data_dirs):
     broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # With two tasks, no account is busy enough to be cut; totals of cut accounts take small exchanges of their own.
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
     try:
         plan = transaction_features(typed)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
-    # Per account kind: pieces, their accounts, and the two sides of the join back.
-    assert plan.count("Exchange hashpartitioning") == 8
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "PushedFilters: [In(type, [CASH_OUT,TRANSFER])]" in plan or "In(type" in plan
 
