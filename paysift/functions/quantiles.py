@@ -11,11 +11,14 @@ sorting above every number.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysift.session import lineage_cut
+
 INF = float("inf")
 
 
@@ -108,3 +111,68 @@ def approx_quantiles(values: Column, probs: Sequence[float], accuracy: int = 10_
     """Array of approximate quantiles; rank error at most ``n / accuracy``, NaN above every number."""
     found = F.percentile_approx(F.nanvl(values.cast("double"), F.lit(INF)), list(probs), accuracy)
     return F.transform(found, lambda q: F.when(q == INF, F.lit(float("nan"))).otherwise(q))
+
+
+def exact_column_quantiles(
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10_000
+) -> dict[str, list[float | None]]:
+    """Exact lower quantiles of several columns, from one sketch pass and one counting pass over all of them.
+
+    Each quantile lies between two values of the sketch.  The second pass
+    counts the rows up to the lower one and, of all others, looks only at the
+    few values strictly between the two; a value shared by many rows, such as
+    a balance of 0, is one of the two sooner or later and costs nothing more.
+    A column without values gives None; NaN sorts above every number.
+    """
+    from paysift.operators.prefix import running_totals
+
+    cols, k, eps = list(cols), len(probs), 1.0 / accuracy
+    around = [max(p - 2 * eps, 0.0) for p in probs] + [min(p + 2 * eps, 1.0) for p in probs]
+    values = {c: F.nanvl(F.col(c).cast("double"), F.lit(INF)) for c in cols}
+    sketch = df.agg(
+        *[
+            F.struct(
+                F.count(c).alias("n"),
+                F.count_if(F.isnan(F.col(c).cast("double"))).alias("nan"),
+                F.percentile_approx(values[c], around, accuracy).alias("q"),
+            ).alias(c)
+            for c in cols
+        ]
+    ).first()
+    found: dict[tuple[str, int], float] = {}
+    open_brackets = []
+    for c in cols:
+        for i in range(k if sketch[c].n else 0):
+            low, high = sketch[c].q[i], sketch[c].q[k + i]
+            found[c, i] = high
+            if low < high:
+                open_brackets.append((c, i, low, high, probs[i] * sketch[c].n))
+
+    if open_brackets:
+        between = [
+            F.when((values[c] > low) & (values[c] < high), F.struct(F.lit(j).alias("bracket"), values[c].alias("value")))
+            for j, (c, _, low, high, _) in enumerate(open_brackets)
+        ]
+        # A row appears once, or once per value inside a bracket; only its first appearance counts below.
+        cells = df.select(*cols, F.posexplode_outer(F.array_compact(F.array(*between))).alias("at", "cell"))
+        below = [
+            F.count_if(F.coalesce(F.col("at"), F.lit(0)).eqNullSafe(0) & (values[c] <= low)).alias(f"below_{j}")
+            for j, (c, _, low, _, _) in enumerate(open_brackets)
+        ]
+        counted = lineage_cut(cells.groupBy("cell.bracket", "cell.value").agg(F.count("*").alias("n"), *below))
+        ranks = counted.agg(*[F.sum(f"below_{j}") for j in range(len(open_brackets))]).first()
+        left = [target - below for (*_, target), below in zip(open_brackets, ranks)]
+        inside = counted.where("bracket is not null").select("bracket", "value", "n")
+        ranked = running_totals(inside, ["bracket"], [F.col("value").asc()], {"n": "upto"}, few_groups=True)
+        reached = ranked.where(F.col("upto") >= F.get(F.array(*map(F.lit, left)), F.col("bracket")))
+        for j, value in reached.groupBy("bracket").agg(F.min("value")).collect():
+            found[open_brackets[j][:2]] = value
+        for (c, i, low, _, _), rest in zip(open_brackets, left):
+            if rest <= 0:
+                found[c, i] = low
+
+    def named(c: str, i: int) -> float | None:
+        value = found.get((c, i))
+        return math.nan if value == INF and sketch[c].n - sketch[c].nan < probs[i] * sketch[c].n else value
+
+    return {c: [named(c, i) for i in range(k)] for c in cols}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.numeric import day_of_week, exact_mean, hour_of_day, money_count, money_sum, percent_text
-from paysift.functions.quantiles import approx_quantiles, exact_quantiles
+from paysift.functions.quantiles import approx_quantiles, exact_column_quantiles, exact_quantiles
 from paysift.operators.joins import join_small, with_scalars
 from paysift.schemas import BUSINESS_COLUMNS, CORRELATION_COLUMNS, LABEL, OUTLIER_COLUMNS, RISKY_TYPES
 
@@ -210,27 +210,15 @@ def fraud_by_step(df: DataFrame, label: str = LABEL) -> DataFrame:
 def iqr_outliers(df: DataFrame, cols: Sequence[str] = OUTLIER_COLUMNS, k: float = 1.5, exact: bool = False) -> DataFrame:
     """Per numeric column: quartiles, IQR fences, and the count and share of rows outside them.
 
-    Quartiles come from one sketch pass (or the exact bracket method); the
-    fences then meet the data in one more pass that counts all columns at once.
+    Quartiles come from one sketch pass, and if they are to be exact from one
+    counting pass more; the fences then meet the data in a pass that counts all
+    columns at once.
     """
     cols = list(cols)
     if exact:
-        long = df.select(
-            F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols]))
-        )
-        q = exact_quantiles(long, "value", (0.25, 0.75), ["column"], bounded_groups=True)
-        wide = q.groupBy("column").agg(
-            F.max(F.when(F.col("prob_index") == 0, F.col("quantile"))).alias("q1"),
-            F.max(F.when(F.col("prob_index") == 1, F.col("quantile"))).alias("q3"),
-        )
-        one = wide.agg(
-            *[
-                F.struct(
-                    F.max(F.when(F.col("column") == c, F.col("q1"))).alias("q1"),
-                    F.max(F.when(F.col("column") == c, F.col("q3"))).alias("q3"),
-                ).alias(f"{c}__q")
-                for c in cols
-            ]
+        found = exact_column_quantiles(df, cols, (0.25, 0.75))
+        one = df.sparkSession.range(1).select(
+            *[F.struct(*[F.lit(q).cast("double").alias(n) for n, q in zip(("q1", "q3"), found[c])]).alias(f"{c}__q") for c in cols]
         )
     else:
         one = df.agg(

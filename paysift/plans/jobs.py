@@ -58,6 +58,16 @@ def profile_reports(silver: DataFrame) -> list[tuple[str, DataFrame]]:
     ]
 
 
+def stamped_summary(data: DataFrame, started: float) -> DataFrame:
+    """The dataset summary, computed first and then stamped with the time and the seconds since ``started``."""
+    counted = profile.dataset_summary(data, "", 0.0)
+    row = counted.first().asDict()
+    now = time.time()
+    row["execution_date"] = datetime.fromtimestamp(now, timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    row["processing_time_sec"] = round(max(now - started, 0.0), 4)
+    return data.sparkSession.createDataFrame([row], counted.schema)
+
+
 def profile_silver(silver: DataFrame, reports_path: str, concurrency: int = 4) -> DataFrame:
     """Write the eight CSV reports and the JSON summary; return each output's name and rows.
 
@@ -70,15 +80,13 @@ def profile_silver(silver: DataFrame, reports_path: str, concurrency: int = 4) -
 
     spark = silver.sparkSession
     started = time.time()
-    execution_date = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     data = silver.select(*BUSINESS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reports = profile_reports(data)
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             futures = [(name, pool.submit(layers.write_report, report, f"{reports_path}/{name}")) for name, report in reports]
             written = [(name, future.result()) for name, future in futures]
-        summary = profile.dataset_summary(data, execution_date, time.time() - started)
-        written.append(("eda_summary", layers.write_summary(summary, f"{reports_path}/eda_summary")))
+        written.append(("eda_summary", layers.write_summary(stamped_summary(data, started), f"{reports_path}/eda_summary")))
     finally:
         data.unpersist()
     return spark.createDataFrame(written, "report string, rows bigint")

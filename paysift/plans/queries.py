@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import time
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,17 +123,10 @@ def general_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's shape, column types and fraud share, with run date and duration, written as JSON."""
-    started = time.time()
-    execution_date = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    summary = profile.dataset_summary(_silver(spark, data_dir), execution_date, 0.0)
-    row = summary.first()
-    elapsed = round(time.time() - started, 4)
-    timed = spark.createDataFrame([row], summary.schema).withColumn(
-        "processing_time_sec", F.lit(elapsed).cast("double")
-    )
+    summary = jobs.stamped_summary(_silver(spark, data_dir), time.time())
     path = f"{_root(spark, 'dataset_summary', data_dir)}/eda_summary"
-    layers.write_summary(timed, path)
-    return spark.read.schema(timed.schema).json(path)
+    layers.write_summary(summary, path)
+    return spark.read.schema(summary.schema).json(path)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
