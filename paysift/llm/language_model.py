@@ -43,7 +43,7 @@ END = b""
 #: Text bytes behind one shard of the model.
 SHARD_BYTES = 16 << 20
 #: Texts and tokens worked on at once.
-BATCH_TEXTS, BATCH_TOKENS = 60_000, 1 << 21
+BATCH_TEXTS, BATCH_TOKENS = 60_000, 1 << 20
 #: Words above this share of all tokens are spread over the shards; there are at most 1 / FREQUENT of them.
 FREQUENT = 0.002
 CONTEXT_BITS = 32
