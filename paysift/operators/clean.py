@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.parsing import parse_double, parse_int, trim_spaces
 from paysift.operators.joins import join_small
 from paysift.schemas import BUSINESS_COLUMNS, DOUBLE_COLUMNS, INT_COLUMNS, NUMERIC_RAW_COLUMNS
 
+#: All transaction types that the feed knows.
+TYPES = ("CASH_OUT", "PAYMENT", "CASH_IN", "TRANSFER", "DEBIT")
+
 
 def typed_column(c: str):
     """The silver value of raw business column ``c``."""
@@ -33,6 +37,24 @@ def conform_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return raw.select(*[typed_column(c).alias(c) for c in BUSINESS_COLUMNS], *[F.col(c) for c in keep])
 
 
+def bad_columns(types: Sequence[str] = TYPES) -> Column:
+    """Names of a raw line's business columns that hold no usable value, in column order.
+
+    Numbers must parse and not be NaN, the type must be one of ``types``, and
+    accounts must be a C or M followed by digits.
+    """
+
+    def usable(c: str) -> Column:
+        value = typed_column(c)
+        if c == "type":
+            return value.isin(*types)
+        if c in ("nameOrig", "nameDest"):
+            return value.rlike(r"\A[CM][0-9]+\z")
+        return value.isNotNull() & (~F.isnan(value) if c in DOUBLE_COLUMNS else F.lit(True))
+
+    return F.array_compact(F.array(*[F.when(~F.coalesce(usable(c), F.lit(False)), F.lit(c)) for c in BUSINESS_COLUMNS]))
+
+
 def dedupe_transactions(df: DataFrame, id_col: str | None = None) -> DataFrame:
     """One row per distinct business row; NULL matches NULL and NaN matches NaN.
 

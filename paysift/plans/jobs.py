@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.operators import drift, evaluation, features, model, profile, risk
-from paysift.operators.clean import conform_transactions, dedupe_transactions
+from paysift.operators.clean import bad_columns, conform_transactions, dedupe_transactions
 from paysift.operators.joins import with_scalars
 from paysift.schemas import BUSINESS_COLUMNS, LABEL, METRIC_COLUMNS, METRICS_SCHEMA
 from paysift.sources import layers
@@ -36,6 +36,15 @@ def bronze_to_silver(bronze: DataFrame, silver_path: str) -> DataFrame:
     return layers.read_layer(bronze.sparkSession, silver_path)
 
 
+def quarantine_bad_lines(raw: DataFrame, quarantine_path: str, silver_path: str) -> DataFrame:
+    """Set lines with unusable values aside, with the columns at fault, and build silver from the others."""
+    spark = raw.sparkSession
+    judged = raw.withColumn("bad_columns", bad_columns())
+    layers.write_layer(judged.where(F.size("bad_columns") > 0), quarantine_path)
+    bronze_to_silver(judged.where(F.size("bad_columns") == 0), silver_path)
+    return layers.read_layer(spark, quarantine_path)
+
+
 def build_transaction_features(silver: DataFrame, features_path: str, order_cols: Sequence[str] | None = None) -> DataFrame:
     """Derive the per-transaction feature table from silver and write it."""
     order = list(order_cols) if order_cols is not None else features.feature_order_columns(silver)

@@ -99,6 +99,12 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.bronze_to_silver(_raw(spark, data_dir), f"{_root(spark, 'bronze_to_silver', data_dir)}/silver")
 
 
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines with unusable values and the columns at fault; silver is written from all other lines."""
+    root = _root(spark, "quarantine_bad_lines", data_dir)
+    return jobs.quarantine_bad_lines(_raw(spark, data_dir), f"{root}/quarantine", f"{root}/silver")
+
+
 def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole clean path in one job: raw lines to bronze to silver, both written."""
     root = _root(spark, "raw_to_silver", data_dir)

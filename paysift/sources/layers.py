@@ -7,12 +7,15 @@ document; the metrics history is an append-only folder of headered CSV parts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysift.session import fresh_dir
+
 
 # CSV options that keep text exactly as it was: no trimming of padding, quotes
 # around embedded newlines, and timestamps with microseconds.
@@ -110,8 +113,11 @@ def load_model(path: str):
 def publish(df: DataFrame, name: str, kind: str, path: str | None = None) -> DataFrame:
     """Publish a result as a temporary view (``kind='view'``) or a table (``kind='table'``).
 
-    A table is written as Parquet at ``path`` and registered under ``name``,
-    replacing the previous one; the published table is returned.
+    A table is written as Parquet into a new version folder below ``path`` (by
+    default below the output folder), and only when it is complete does
+    ``name`` switch to it, in one step if the columns are the same.  A failed
+    write leaves the previous table as it was, and ``df`` may read from that
+    table.  Earlier versions stay until the storage's own rules remove them.
     """
     spark = df.sparkSession
     if kind == "view":
@@ -119,11 +125,12 @@ def publish(df: DataFrame, name: str, kind: str, path: str | None = None) -> Dat
         return spark.table(name)
     if kind != "table":
         raise ValueError(f"unknown kind {kind!r}")
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    version = f"{path or fresh_dir(spark, name)}/version-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(version)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=version, source="parquet")
     return spark.table(name)
-
-

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
 from paysift.operators.clean import cast_failure_counts, conform_transactions, dedupe_transactions
-from paysift.schemas import BUSINESS_COLUMNS, RAW_SCHEMA
+from paysift.plans.jobs import quarantine_bad_lines
+from paysift.schemas import BUSINESS_COLUMNS, DOUBLE_COLUMNS, RAW_SCHEMA
 
 
 def raw(spark, rows):
@@ -83,3 +85,27 @@ def test_number_literals_of_programming_languages_are_not_numbers(spark):
         line = list(LINE)
         line[2] = text
         assert conform_transactions(raw(spark, [line])).first()["amount"] == value, text
+
+
+def test_bad_lines_are_set_aside_with_the_columns_at_fault(spark, data_dirs, tmp_path):
+    raw = spark.read.parquet(f"{data_dirs['odd']}/txn_raw.parquet")
+    typed = conform_transactions(raw.withColumn("raw", F.struct(*raw.columns)), keep=("raw",))
+
+    def faults(row):
+        for c in BUSINESS_COLUMNS:
+            value = row[c]
+            if (
+                value is None
+                or (c in DOUBLE_COLUMNS and math.isnan(value))
+                or (c == "type" and value not in ("CASH_OUT", "PAYMENT", "CASH_IN", "TRANSFER", "DEBIT"))
+                or (c.startswith("name") and not re.fullmatch(r"[CM][0-9]+", value))
+            ):
+                yield c
+
+    expected = sorted((str(tuple(r.raw)), list(faults(r))) for r in typed.collect() if list(faults(r)))
+    found = quarantine_bad_lines(raw, str(tmp_path / "bad"), str(tmp_path / "silver"))
+    assert found.columns == [*raw.columns, "bad_columns"]
+    assert sorted((str(tuple(r)[:-1]), r.bad_columns) for r in found.collect()) == expected and expected
+    silver = spark.read.parquet(str(tmp_path / "silver"))
+    good = [r for r in typed.collect() if not list(faults(r))]
+    assert silver.count() == len({tuple(r)[:-1] for r in good})

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from paysift.sources import layers
 
 
@@ -17,6 +20,19 @@ def test_publish_view_and_table(spark, tmp_path):
     assert replaced.count() == 2 and spark.table("paysift_test_table").count() == 2
 
 
+def test_failed_write_keeps_the_published_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    df = spark.createDataFrame([(1,), (2,)], "a int")
+    layers.publish(df, "paysift_kept_table", "table", path)
+    with pytest.raises(Exception, match="broken row"):
+        layers.publish(df.select(F.raise_error(F.lit("broken row")).cast("int").alias("a")), "paysift_kept_table", "table", path)
+    assert spark.table("paysift_kept_table").count() == 2
+    again = spark.table("paysift_kept_table").where("a = 2")
+    assert layers.publish(again, "paysift_kept_table", "table", path).collect() == [(2,)]
+    wider = layers.publish(df.withColumn("b", F.lit("x")), "paysift_kept_table", "table", path)
+    assert wider.columns == ["a", "b"] and spark.table("paysift_kept_table").count() == 2
+
+
 def test_report_is_one_headered_file(spark, tmp_path):
     df = spark.range(5).selectExpr("id", "id * 2 AS twice").repartition(3)
     rows = layers.write_report(df, str(tmp_path / "r"))
