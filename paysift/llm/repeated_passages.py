@@ -35,8 +35,6 @@ from paysift.session import fresh_dir
 #: Bytes of the short strings whose smallest hash marks a window.
 MARK_BYTES = 40
 WINDOWS_AT_ONCE = 1 << 20
-#: A run of windows with one mark is cut here; only periodic text has longer ones.
-RUN_WINDOWS = 512
 INDEX_BYTES = 1 << 20
 #: Variants of one mark that an index takes.
 CROWD = 1 << 13
@@ -89,10 +87,9 @@ class WindowMarks:
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(np.clip(bounds, low, low + len(marks))))
             inside = np.arange(low, low + len(marks)) + self.length <= bounds[1:][text]
             change = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
-            head = np.append(0, np.flatnonzero(change) + 1)
-            pieces = -(-np.diff(np.append(head, len(marks))) // RUN_WINDOWS)
-            first = np.repeat(head, pieces)
-            first += RUN_WINDOWS * (np.arange(len(first)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+            # A run ends where its marking string does, so windows that repeat within a few bytes lie in different runs.
+            change |= hashes[: len(marks) - 1] == marks[:-1]
+            first = np.append(0, np.flatnonzero(change) + 1)
             last = np.append(first[1:], len(marks)) - 1
             first, last = first[inside[first]], last[inside[first]]
             body = (sums[last + self.length] - sums[first]) * self.inverse[first]

@@ -33,6 +33,8 @@ def passages(seed):
     texts = [prose(200 + k, 20) + shared[k % 4][: rng.randrange(100, 400)] + prose(300 + k, 20) for k in range(30)]
     long = prose(7, 900)
     texts += [long, long.replace("7", "8", 3), long[:3000] + "!" + long[3000:], shared[1] + shared[2] + shared[1]]
+    # The last part of this one repeats after 11 bytes, and nowhere else.
+    texts.append(prose(8, 40) + "eleven chr " * 20 + prose(9, 3))
     return texts + ["ab" * 900, "xy" + "ab" * 120, "a" * 199, "a" * 200, "é" * 99 + "a" * 200, *odd_texts()[:-1]]
 
 
