@@ -8,8 +8,10 @@ one pass with many aggregate expressions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.numeric import day_of_week, exact_mean, hour_of_day, money_count, money_sum, percent_text
@@ -27,8 +29,13 @@ def silver_columns(df: DataFrame) -> DataFrame:
 
 def general_stats(df: DataFrame, label: str = LABEL, value: str = "amount") -> DataFrame:
     """One row of headline statistics: rows, frauds, fraud rate text, amount mean/min/max/std."""
+    return general_stats_table(df.agg(*general_measures(label, value)))
+
+
+def general_measures(label: str = LABEL, value: str = "amount") -> list[Column]:
+    """The aggregates that ``general_stats_table`` needs."""
     v = F.col(value)
-    agg = df.agg(
+    return [
         F.count(F.lit(1)).alias("total_rows"),
         F.sum(label).cast("bigint").alias("fraud_rows"),
         money_sum(v).alias("_total"),
@@ -36,8 +43,12 @@ def general_stats(df: DataFrame, label: str = LABEL, value: str = "amount") -> D
         F.min(v).alias("min_amount"),
         F.max(v).alias("max_amount"),
         F.stddev_samp(v).alias("_std"),
-    )
-    return agg.select(
+    ]
+
+
+def general_stats_table(measured: DataFrame) -> DataFrame:
+    """The headline statistics from a row of ``general_measures``."""
+    return measured.select(
         "total_rows",
         "fraud_rows",
         percent_text(F.col("fraud_rows"), F.col("total_rows")).alias("fraud_rate_percentage"),
@@ -58,13 +69,20 @@ def data_type_counts(df: DataFrame) -> dict[str, int]:
 
 def dataset_summary(df: DataFrame, execution_date: str, processing_time_sec: float, label: str = LABEL) -> DataFrame:
     """Shape, column types and fraud share of a table, stamped with run date and duration."""
+    counted = df.agg(F.count(F.lit(1)).alias("total_rows"), F.sum(label).cast("bigint").alias("fraud_rows"))
+    return dataset_summary_table(counted, df, execution_date, processing_time_sec)
+
+
+def dataset_summary_table(
+    counted: DataFrame, df: DataFrame, execution_date: str, processing_time_sec: float
+) -> DataFrame:
+    """The summary of ``df``, of which only the schema is read, from its ``total_rows`` and ``fraud_rows``."""
     types = data_type_counts(df)
     type_map = F.create_map(*[x for k, n in sorted(types.items()) for x in (F.lit(k), F.lit(n).cast("int"))])
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"), F.sum(label).alias("_fraud"))
-    return agg.select(
-        F.array(F.col("_rows").cast("bigint"), F.lit(len(df.columns)).cast("bigint")).alias("dataset_shape"),
+    return counted.select(
+        F.array(F.col("total_rows").cast("bigint"), F.lit(len(df.columns)).cast("bigint")).alias("dataset_shape"),
         type_map.alias("data_types"),
-        F.try_divide(F.col("_fraud").cast("double") * F.lit(100.0), F.col("_rows").cast("double")).alias("fraud_percentage"),
+        F.try_divide(F.col("fraud_rows").cast("double") * F.lit(100.0), F.col("total_rows").cast("double")).alias("fraud_percentage"),
         F.lit(execution_date).alias("execution_date"),
         F.lit(round(max(processing_time_sec, 0.0), 4)).cast("double").alias("processing_time_sec"),
     )
@@ -75,13 +93,27 @@ def null_counts(df: DataFrame) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
 
 
+def _exact_profile(df: DataFrame, column: str, dtype: str) -> DataFrame:
+    values = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    nulls = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0))
+    return values.agg(F.count("value").alias("distinct_count"), nulls.alias("null_count")).select(
+        F.lit(column).alias("column"), F.lit(dtype).alias("data_type"), "distinct_count", "null_count"
+    )
+
+
 def column_profile(df: DataFrame, exact: bool = True, rsd: float = 0.02) -> DataFrame:
-    """Per column: type name, distinct non-NULL values (exact or estimated) and NULL count."""
+    """Per column: type name, distinct non-NULL values (exact or estimated) and NULL count.
+
+    Exact counts take one narrow aggregation per column: each reads its own
+    column only and collapses repeated values before they are exchanged, so no
+    row is copied and all columns together are read once.
+    """
     dtypes = dict(df.dtypes)
-    distinct = (lambda c: F.count_distinct(F.col(c))) if exact else (lambda c: F.approx_count_distinct(F.col(c), rsd))
+    if exact:
+        return reduce(DataFrame.unionAll, [_exact_profile(df, c, dtypes[c]) for c in df.columns])
     aggs = []
     for c in df.columns:
-        aggs += [distinct(c).alias(f"{c}__d"), F.count_if(F.col(c).isNull()).alias(f"{c}__n")]
+        aggs += [F.approx_count_distinct(F.col(c), rsd).alias(f"{c}__d"), F.count_if(F.col(c).isNull()).alias(f"{c}__n")]
     one = df.agg(*aggs)
     rows = F.array(
         *[
@@ -105,6 +137,11 @@ def type_stats(df: DataFrame, key: str = "type", label: str = LABEL, value: str
         money_sum(F.col(value)).alias("_total"),
         money_count(F.col(value)).alias("_n"),
     )
+    return type_stats_table(agg, key)
+
+
+def type_stats_table(agg: DataFrame, key: str = "type") -> DataFrame:
+    """The report of ``type_stats`` from counts and exact totals per type."""
     return agg.select(
         key, "total_count", "fraud_count", exact_mean(F.col("_total"), F.col("_n")).alias("mean_amount")
     ).orderBy(F.col("fraud_count").desc_nulls_last(), F.col(key).asc_nulls_first())
@@ -160,6 +197,11 @@ def fraud_by_hour(df: DataFrame, label: str = LABEL) -> DataFrame:
         .groupBy(hour_of_day(F.col("step")).alias("hour_of_day"))
         .agg(F.count(F.lit(1)).alias("fraud_count"), money_sum(F.col("amount")).alias("_total"), money_count(F.col("amount")).alias("_n"))
     )
+    return fraud_by_hour_table(agg)
+
+
+def fraud_by_hour_table(agg: DataFrame) -> DataFrame:
+    """The report of ``fraud_by_hour`` from counts and exact totals per hour."""
     return agg.select(
         "hour_of_day",
         "fraud_count",
@@ -175,6 +217,11 @@ def fraud_by_day(df: DataFrame, label: str = LABEL) -> DataFrame:
         .groupBy(day_of_week(F.col("step")).alias("day_of_week"))
         .agg(F.count(F.lit(1)).alias("fraud_count"), money_sum(F.col("amount")).alias("_total"))
     )
+    return fraud_by_day_table(agg)
+
+
+def fraud_by_day_table(agg: DataFrame) -> DataFrame:
+    """The report of ``fraud_by_day`` from counts and exact totals per day."""
     return agg.select(
         "day_of_week", "fraud_count", F.round(F.col("_total"), 2).cast("double").alias("total_fraud_amount")
     ).orderBy(F.col("day_of_week").asc_nulls_first())
@@ -221,15 +268,21 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str] = OUTLIER_COLUMNS, k: float
             *[F.struct(*[F.lit(q).cast("double").alias(n) for n, q in zip(("q1", "q3"), found[c])]).alias(f"{c}__q") for c in cols]
         )
     else:
-        one = df.agg(
-            *[
-                approx_quantiles(F.col(c), [0.25, 0.75]).alias(f"{c}__a")
-                for c in cols
-            ]
-        ).select(
-            *[F.struct(F.col(f"{c}__a")[0].alias("q1"), F.col(f"{c}__a")[1].alias("q3")).alias(f"{c}__q") for c in cols]
-        )
-    fences = one.select(
+        one = df.agg(*quartile_measures(cols))
+    fences = iqr_fences(one, cols, k)
+    counts = with_scalars(df.select(*cols), fences).agg(F.count(F.lit(1)).alias("_rows"), *outlier_measures(cols))
+    return outlier_table(with_scalars(fences, counts), cols)
+
+
+def quartile_measures(cols: Sequence[str] = OUTLIER_COLUMNS) -> list[Column]:
+    """Approximate quartiles of each column, as the aggregates that ``iqr_fences`` needs."""
+    found = [(c, approx_quantiles(F.col(c), [0.25, 0.75])) for c in cols]
+    return [F.struct(q[0].alias("q1"), q[1].alias("q3")).alias(f"{c}__q") for c, q in found]
+
+
+def iqr_fences(quartiles: DataFrame, cols: Sequence[str] = OUTLIER_COLUMNS, k: float = 1.5) -> DataFrame:
+    """One row with the quartiles and fences of each column; quartiles that are missing count as 0."""
+    fences = quartiles.select(
         *[
             F.struct(
                 F.coalesce(F.col(f"{c}__q.q1"), F.lit(0.0)).alias("q1"),
@@ -238,7 +291,7 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str] = OUTLIER_COLUMNS, k: float
             for c in cols
         ]
     )
-    fences = fences.select(
+    return fences.select(
         *[
             F.struct(
                 F.col(f"{c}__q.q1").alias("q1"),
@@ -250,14 +303,17 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str] = OUTLIER_COLUMNS, k: float
             for c in cols
         ]
     )
-    counts = with_scalars(df.select(*cols), fences).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[
-            F.count_if((F.col(c) < F.col(f"{c}__f.lo")) | (F.col(c) > F.col(f"{c}__f.hi"))).alias(f"{c}__o")
-            for c in cols
-        ],
-    )
-    counted = with_scalars(fences, counts)
+
+
+def outlier_measures(cols: Sequence[str] = OUTLIER_COLUMNS) -> list[Column]:
+    """Per column: rows outside its fences, which ``iqr_fences`` gives."""
+    return [
+        F.count_if((F.col(c) < F.col(f"{c}__f.lo")) | (F.col(c) > F.col(f"{c}__f.hi"))).alias(f"{c}__o") for c in cols
+    ]
+
+
+def outlier_table(counted: DataFrame, cols: Sequence[str] = OUTLIER_COLUMNS) -> DataFrame:
+    """The report of ``iqr_outliers`` from one row of fences, outlier counts and ``_rows``."""
     rows = F.array(
         *[
             F.struct(
@@ -290,11 +346,19 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
     clean = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     for c in cols:
         clean = clean.where(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
-    aggs = [F.var_samp(c).alias(f"{c}__var") for c in cols]
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            aggs.append(F.covar_samp(a, b).alias(f"{a}__{b}__cov"))
-    one = clean.agg(*aggs)
+    return correlation_table(clean.agg(*correlation_measures(cols)), cols)
+
+
+def correlation_measures(cols: Sequence[str] = CORRELATION_COLUMNS, valid: Column | None = None) -> list[Column]:
+    """The variance of each column and the covariance of each pair, over all rows or the ``valid`` ones."""
+    values = {c: F.col(c).cast("double") if valid is None else F.when(valid, F.col(c).cast("double")) for c in cols}
+    return [F.var_samp(v).alias(f"{c}__var") for c, v in values.items()] + [
+        F.covar_samp(values[a], values[b]).alias(f"{a}__{b}__cov") for a, b in combinations(cols, 2)
+    ]
+
+
+def correlation_table(measured: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
+    """The report of ``correlation_matrix`` from a row of ``correlation_measures``."""
 
     def corr(a: str, b: str):
         if a == b:
@@ -310,7 +374,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
             for b in cols
         ]
     )
-    return one.select(F.inline(rows))
+    return measured.select(F.inline(rows))
 
 
 def target_correlation(matrix: DataFrame, label: str = LABEL) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysift.operators import drift, evaluation, features, model, profile, risk
+from paysift.operators import drift, evaluation, features, model, profile, risk, suite
 from paysift.operators.clean import bad_columns, conform_transactions, dedupe_transactions
 from paysift.operators.joins import with_scalars
 from paysift.schemas import BUSINESS_COLUMNS, LABEL, METRIC_COLUMNS, METRICS_SCHEMA
@@ -52,52 +53,38 @@ def build_transaction_features(silver: DataFrame, features_path: str, order_cols
     return layers.read_layer(silver.sparkSession, features_path)
 
 
-def profile_reports(silver: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The eight profiling reports, by report name, in run order."""
-    matrix = profile.correlation_matrix(silver)
-    return [
-        ("general_stats", profile.general_stats(silver)),
-        ("null_metrics", profile.null_counts(silver)),
-        ("type_stats", profile.type_stats(silver)),
-        ("value_behavior_stats", profile.value_behavior(silver)),
-        ("fraud_by_hour", profile.fraud_by_hour(silver)),
-        ("fraud_by_day", profile.fraud_by_day(silver)),
-        ("outlier_analysis", profile.iqr_outliers(silver)),
-        ("correlation_matrix", matrix),
-    ]
-
+def stamped_summary(data: DataFrame, started: float, counted: DataFrame | None = None) -> DataFrame:
+    """The dataset summary, computed first and then stamped with the time and the seconds since ``started``.
 
-def stamped_summary(data: DataFrame, started: float) -> DataFrame:
-    """The dataset summary, computed first and then stamped with the time and the seconds since ``started``."""
-    counted = profile.dataset_summary(data, "", 0.0)
-    row = counted.first().asDict()
+    ``counted`` holds the table's ``total_rows`` and ``fraud_rows`` if they are known already.
+    """
+    if counted is None:
+        summary = profile.dataset_summary(data, "", 0.0)
+    else:
+        summary = profile.dataset_summary_table(counted, data, "", 0.0)
+    row = summary.first().asDict()
     now = time.time()
     row["execution_date"] = datetime.fromtimestamp(now, timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     row["processing_time_sec"] = round(max(now - started, 0.0), 4)
-    return data.sparkSession.createDataFrame([row], counted.schema)
+    return data.sparkSession.createDataFrame([row], summary.schema)
 
 
 def profile_silver(silver: DataFrame, reports_path: str, concurrency: int = 4) -> DataFrame:
     """Write the eight CSV reports and the JSON summary; return each output's name and rows.
 
-    Silver is persisted once for the suite and released afterwards.  The
-    reports are independent small aggregations, so up to ``concurrency`` of
-    them run as concurrent Spark jobs over the persisted input.  Any failing
-    report fails the run.
+    Silver is scanned three times, whatever its size, and no copy of it is kept
+    (``operators.suite``).  The reports are then made from the small results, up
+    to ``concurrency`` at a time.  Any failing report fails the run.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     spark = silver.sparkSession
     started = time.time()
-    data = silver.select(*BUSINESS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reports = profile_reports(data)
-        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-            futures = [(name, pool.submit(layers.write_report, report, f"{reports_path}/{name}")) for name, report in reports]
-            written = [(name, future.result()) for name, future in futures]
-        written.append(("eda_summary", layers.write_summary(stamped_summary(data, started), f"{reports_path}/eda_summary")))
-    finally:
-        data.unpersist()
+    data = silver.select(*BUSINESS_COLUMNS)
+    measured, reports = suite.profile_reports(data)
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [(name, pool.submit(layers.write_report, report, f"{reports_path}/{name}")) for name, report in reports]
+        written = [(name, future.result()) for name, future in futures]
+    summary = stamped_summary(data, started, measured)
+    written.append(("eda_summary", layers.write_summary(summary, f"{reports_path}/eda_summary")))
     return spark.createDataFrame(written, "report string, rows bigint")
 
 
