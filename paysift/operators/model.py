@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.quantiles import exact_quantiles
@@ -27,6 +27,9 @@ from paysift.schemas import LABEL, MODEL_INPUTS
 REG_PARAMS = [0.01, 0.1, 1.0]
 ELASTIC_NET_PARAMS = [0.0, 0.5, 1.0]
 
+#: Column in which a stored model gives the last step it was trained on.
+CUT = "trained_until_step"
+
 
 def split_by_time(features: DataFrame, ratio: float = 0.8, exact: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Add ``split``: 'train' for step at or below the cut, 'test' after it.
@@ -35,14 +38,25 @@ def split_by_time(features: DataFrame, ratio: float = 0.8, exact: bool = False,
     (rank error at most n / accuracy) or exact (smallest step with at least
     ratio * n rows at or below it).  Rows of one step always share a side.
     """
+    labelled = with_scalars(features, time_cut(features, ratio, exact, accuracy))
+    return labelled.withColumn("split", F.when(_until("_cut"), F.lit("train")).otherwise(F.lit("test"))).drop("_cut")
+
+
+def time_cut(features: DataFrame, ratio: float = 0.8, exact: bool = False, accuracy: int = 10_000) -> DataFrame:
+    """One row, ``_cut``: the last step of the training side."""
     if exact:
-        cut = exact_quantiles(features, "step", [ratio]).select(F.col("quantile").alias("_cut"))
-    else:
-        cut = features.agg(F.percentile_approx(F.col("step"), ratio, accuracy).cast("double").alias("_cut"))
-    labelled = with_scalars(features, cut)
-    return labelled.withColumn(
-        "split", F.when(F.col("step") <= F.col("_cut"), F.lit("train")).otherwise(F.lit("test"))
-    ).drop("_cut")
+        return exact_quantiles(features, "step", [ratio]).select(F.col("quantile").alias("_cut"))
+    return features.agg(F.percentile_approx(F.col("step"), ratio, accuracy).cast("double").alias("_cut"))
+
+
+def _until(cut: str) -> Column:
+    return F.coalesce(F.col("step") <= F.col(cut), F.lit(False))
+
+
+def with_time_cut(fitted: PipelineModel, cut: float | None) -> PipelineModel:
+    """The model with the last step of its training rows as a stage, so that both are stored and replaced as one."""
+    last = "NULL" if cut is None else repr(float(cut))
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, CAST({last} AS DOUBLE) AS {CUT} FROM __THIS__"), *fitted.stages])
 
 
 def class_weights(train: DataFrame, label: str = LABEL, out: str = "weight") -> DataFrame:
@@ -90,16 +104,17 @@ def chi_square_scores(train: DataFrame, cols: Sequence[str] = MODEL_INPUTS, labe
     Inputs with at most ``max_distinct`` exact distinct values are tested.
     Values compare as numbers.  The contingency table is a partial
     aggregation of (input, value, label) counts; the statistic is
-    sum(o^2 / e) - N over the non-empty cells.
+    sum(o^2 / e) - N over the non-empty cells.  Inputs with far more values by
+    an estimate are left out before any value is exchanged.
     """
     cols = list(cols)
-    long = train.select(
-        F.col(label).cast("double").alias("_y"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("_x")) for c in cols])),
-    )
+    # The estimate is off by 2 % or so, so no input within the limit reaches twice the limit.
+    estimates = train.agg(*[F.approx_count_distinct(F.col(c).cast("double"), 0.02).alias(c) for c in cols]).first()
+    narrow = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("_x")) for c in cols if estimates[c] <= 2 * max_distinct]
+    cells = F.array(*narrow) if narrow else F.array().cast("array<struct<feature:string,_x:double>>")
+    long = train.select(F.col(label).cast("double").alias("_y"), F.inline(cells))
     cells = long.groupBy("feature", "_x", "_y").agg(F.count(F.lit(1)).alias("_o"))
-    # Distinct values per input come from the cells themselves; wide inputs drop out
-    # before any per-input window runs.
+    # Exact distinct values per input come from the cells themselves.
     n_values = cells.groupBy("feature", "_x").agg(F.lit(1).alias("_one")).groupBy("feature").agg(
         F.count(F.lit(1)).alias("_nx")
     )
@@ -238,12 +253,47 @@ def tune_classifier(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, fold
     return PipelineModel([assembler, found.bestModel]), table
 
 
-def score(model, df: DataFrame, keep: Sequence[str] = ("txn_id", LABEL)) -> DataFrame:
-    """Margins, class probabilities and predicted class of each row, as arrays."""
+def score(model, df: DataFrame, keep: Sequence[str] = ("txn_id", LABEL), later_only: bool = False) -> DataFrame:
+    """Margins, class probabilities and predicted class of each row, as arrays.
+
+    With ``later_only``, rows up to the time cut stored with the model are left
+    out, so no row that it was trained on is scored.
+    """
     scored = model.transform(df)
+    if later_only:
+        scored = scored.where(~_until(CUT))
     return scored.select(
         *keep,
         vector_to_array(F.col("rawPrediction")).alias("rawPrediction"),
         vector_to_array(F.col("probability")).alias("probability"),
         F.col("prediction").cast("double").alias("prediction"),
     )
+
+
+def explain_alerts(model: PipelineModel, features: DataFrame, cols: Sequence[str] = MODEL_INPUTS,
+                   id_col: str = "txn_id") -> DataFrame:
+    """How much each input pushed the margin of every alert up or down; one row per alert and input.
+
+    Alerts are the rows after the model's time cut that it takes for fraud.  A
+    ``contribution`` is the input's coefficient times the distance of its
+    ``value`` from the mean over the training rows, and 0 for an input that the
+    model does not use.  ``reason_rank`` starts with the largest; equal ones
+    keep the order of ``cols``.
+    """
+    assembler, regression = model.stages[-2:]
+    weights = dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist()))
+    scored = model.transform(features)
+    # Bounded: one row with a mean per input.
+    means = scored.where(_until(CUT)).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in weights]).first()
+    alerts = scored.where(~_until(CUT) & (F.col("prediction") == 1.0))
+    reasons = []
+    for place, name in enumerate(cols):
+        value = F.col(name).cast("double")
+        push = F.lit(weights[name]) * (value - F.lit(means[name])) if weights.get(name) else F.lit(0.0)
+        reasons.append(F.struct((-push).alias("least"), F.lit(place).alias("place"), F.lit(name).alias("feature"),
+                                value.alias("value"), push.alias("contribution")))
+    margin = vector_to_array(F.col("rawPrediction"))[1].alias("margin")
+    ranked = alerts.select(id_col, margin, F.posexplode(F.array_sort(F.array(*reasons))).alias("position", "reason"))
+    return ranked.select(
+        id_col, "reason.feature", "reason.value", "reason.contribution", (F.col("position") + 1).alias("reason_rank"), "margin"
+    )

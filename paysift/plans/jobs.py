@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysift.operators import drift, evaluation, features, model, profile, risk, suite
+from paysift.operators import calibration, drift, evaluation, features, model, profile, risk, suite
 from paysift.operators.clean import bad_columns, conform_transactions, dedupe_transactions
 from paysift.operators.joins import with_scalars
 from paysift.schemas import BUSINESS_COLUMNS, LABEL, METRIC_COLUMNS, METRICS_SCHEMA
+from paysift.session import lineage_cut
 from paysift.sources import layers
 
 
@@ -105,25 +106,26 @@ def train_fraud_model(
     """Train, tune, save and evaluate the class-weighted fraud classifier.
 
     Weights, input kinds and chi-square selection are fitted on training rows
-    only; the tuned pipeline is saved (replacing the previous one), scores the
-    later rows, and its metrics row is appended to the history.  Returns the
+    only; the tuned pipeline is saved together with its time cut (replacing the
+    previous one), scores the later rows, and its metrics row is appended to the history.  Returns the
     one-row result (metrics plus chosen grid values) and the fitted model.
     """
     spark = feature_table.sparkSession
     ids = list(id_cols) if id_cols is not None else features.feature_order_columns(feature_table)
     needed = dict.fromkeys([*ids, *model.MODEL_INPUTS, LABEL, "step", "type"])
     narrow = features.risky_only(feature_table).select(*needed)
-    split = model.split_by_time(narrow, ratio).persist(StorageLevel.MEMORY_AND_DISK)
+    cut = model.time_cut(narrow, ratio).first()[0]
+    rows = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        test = split.where(F.col("split") == "test").withColumn("weight", F.lit(1.0))
-        best, grid = fit_fraud_model(split.where(F.col("split") == "train"), ids, parallelism)
+        best, grid = fit_fraud_model(rows.where(F.col("step") <= F.lit(cut)), ids, parallelism)
+        best = model.with_time_cut(best, cut)
         layers.save_model(best, model_path)
-        scored = model.score(best, test, keep=(LABEL,))
+        scored = model.score(best, rows, keep=(LABEL,), later_only=True)
         summary = evaluation.evaluation_summary(scored)
         chosen = grid.where(F.col("chosen")).select("regParam", "elasticNetParam")
         row = with_scalars(summary, chosen).collect()
     finally:
-        split.unpersist()
+        rows.unpersist()
     schema = T.StructType(list(METRICS_SCHEMA.fields) + [T.StructField("regParam", T.DoubleType()), T.StructField("elasticNetParam", T.DoubleType())])
     result = spark.createDataFrame(row, schema)
     layers.append_csv_history(result.select(*METRIC_COLUMNS), metrics_path)
@@ -173,6 +175,24 @@ def user_features_job(silver: DataFrame, path: str) -> DataFrame:
     return layers.read_layer(silver.sparkSession, path)
 
 
+def upsert_user_features(snapshots: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Merge snapshot rows into the published table ``name``, which starts empty, and return it.
+
+    The latest snapshot of each account wins, in whatever order snapshots
+    arrive, and merging one again changes nothing.
+    """
+    spark = snapshots.sparkSession
+    current = spark.table(name) if spark.catalog.tableExists(name) else None
+    return layers.publish(risk.upsert_latest(current, snapshots), name, "table", path)
+
+
+def calibrate_scores(scored: DataFrame, mapping_path: str) -> DataFrame:
+    """Fit and store the mapping from fraud scores to fraud probabilities; returns it for every score seen."""
+    counts = lineage_cut(calibration.count_scores(scored))
+    layers.save_model(calibration.fit_calibration(counts), mapping_path)
+    return layers.load_model(mapping_path).transform(counts)
+
+
 def build_gold_user_risk(staged: DataFrame, gold_path: str, name: str = "gold_user_risk"):
     """Publish the gold risk table and run its data tests; returns (gold, violations)."""
     gold = layers.publish(risk.gold_user_risk(staged), name, "table", gold_path)

@@ -15,7 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysift.operators import clean, evaluation, features, model, profile, risk, tracing
+from paysift.operators import clean, evaluation, features, model, profile, rings, risk, tracing
 from paysift.operators.history import account_history
 from paysift.plans import jobs
 from paysift.schemas import LABEL
@@ -276,6 +276,11 @@ def build_transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_transaction_features(_typed(spark, data_dir), f"{_root(spark, 'build_transaction_features', data_dir)}/features")
 
 
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account with a fraudulent transaction: the ring of accounts it belongs to, and the ring's size and money."""
+    return rings.fraud_rings(_typed(spark, data_dir))
+
+
 def trace_transfer_cash_outs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transfer: the receiver's next cash-out, its amount and how many hours later it came."""
     return tracing.next_cash_outs(_typed(spark, data_dir))
@@ -317,10 +322,17 @@ def user_risk_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot rows upserted into the current per-account table, latest snapshot winning."""
+    """Snapshot rows upserted into the current per-account table, latest snapshot winning.
+
+    The newest snapshot arrives last, and is merged into the table that the
+    earlier ones gave.
+    """
+    rollups = _rollups(spark, data_dir)
+    newest = F.col("computed_at").eqNullSafe(F.lit(rollups.agg(F.max("computed_at")).first()[0]))
     path = fresh_dir(spark, "latest_user_features")
-    layers.write_layer(risk.upsert_latest(None, _rollups(spark, data_dir)), path)
-    return layers.read_layer(spark, path)
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    jobs.upsert_user_features(rollups.where(~newest), name, path)
+    return jobs.upsert_user_features(rollups.where(newest), name, path)
 
 
 def account_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,14 +376,19 @@ def alert_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.alert_thresholds(_scored(spark, data_dir))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fraud score: its rows and frauds, and a realistic fraud probability that keeps the order of the scores."""
+    return jobs.calibrate_scores(_scored(spark, data_dir), fresh_dir(spark, "score_calibration"))
+
+
 def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row model evaluation of the scored transactions."""
     return evaluation.evaluation_summary(_scored(spark, data_dir))
 
 
-def append_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """This run's evaluation row appended to a new metrics history, and the history returned."""
-    history = fresh_dir(spark, "append_metrics_history")
+def append_metrics_history(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """This run's evaluation row appended to the metrics history (by default a new one), and all of it returned."""
+    history = history or fresh_dir(spark, "append_metrics_history")
     return layers.append_csv_history(evaluation.evaluation_summary(_scored(spark, data_dir)), history)
 
 
@@ -462,27 +479,21 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out transactions scored by the trained classifier."""
     feats, _, path, _ = _trained(spark, data_dir, "score_transactions")
-    test = model.split_by_time(feats, exact=False).where(F.col("split") == "test").withColumn("weight", F.lit(1.0))
-    return model.score(layers.load_model(path), test)
+    return model.score(layers.load_model(path), feats, later_only=True)
+
+
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per held-out transaction taken for fraud: how much each model input pushed its score up or down."""
+    feats, _, path, _ = _trained(spark, data_dir, "explain_alerts")
+    return model.explain_alerts(layers.load_model(path), feats)
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tuned classifier saved and reloaded; the reloaded model's stages and its agreement with the model in memory."""
+    """Every transaction's margin from the classifier in memory and from the one read back from storage."""
     feats, _, path, fitted = _trained(spark, data_dir, "save_and_reload_model")
-    reloaded = layers.load_model(path)
-    test = model.split_by_time(feats, exact=False).where(F.col("split") == "test").withColumn("weight", F.lit(1.0))
-    first = model.score(reloaded, test).select("txn_id", F.col("probability")[1].alias("p1"), "prediction")
-    again = model.score(fitted, test).select(
-        "txn_id", F.col("probability")[1].alias("p1b"), F.col("prediction").alias("predb")
-    )
-    agree = first.join(again, "txn_id").agg(
-        F.count(F.lit(1)).alias("rows_scored"),
-        F.count_if((F.col("p1") != F.col("p1b")) | (F.col("prediction") != F.col("predb"))).alias("mismatches"),
-    )
-    stages = spark.createDataFrame(
-        [(i, type(s).__name__, s.uid) for i, s in enumerate(reloaded.stages)], "position int, stage string, uid string"
-    )
-    return stages.crossJoin(F.broadcast(agree)).withColumn("model_path", F.lit(path))
+    in_memory = model.score(fitted, feats, keep=feats.columns).withColumn("saved_margin", F.col("rawPrediction")[1])
+    again = model.score(layers.load_model(path), in_memory.select(*feats.columns, "saved_margin"), keep=("txn_id", "saved_margin"))
+    return again.select("txn_id", "saved_margin", F.col("rawPrediction")[1].alias("reloaded_margin"), "prediction")
 
 
 # --- incremental ------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from paysift.operators import evaluation
+from paysift.plans import queries
 from paysift.sources.layers import append_csv_history
 
 SCORED = "isFraud int, prediction double, probability array<double>, rawPrediction array<double>"
@@ -56,3 +57,8 @@ def test_metrics_history_appends(spark, data_dirs, tmp_path):
     assert first == row.collect()
     second = append_csv_history(row, path).collect()
     assert len(second) == 2 and second[0] == second[1]
+
+
+def test_metrics_history_grows_by_one_row_a_run(spark, data_dirs, tmp_path):
+    runs = [queries.append_metrics_history(spark, data_dirs["odd"], str(tmp_path / "history")).collect() for _ in range(2)]
+    assert [len(rows) for rows in runs] == [1, 2] and runs[1] == runs[0] * 2

@@ -19,6 +19,12 @@ def test_exact_split_example(spark):
     assert sum(1 for v in got.values() if v == "train") == 8 and got[8] == "train" and got[9] == "test"
 
 
+def test_chi_square_leaves_wide_inputs_out(spark):
+    rows = spark.range(3000).selectExpr("id AS wide", "id % 3 AS narrow", "CAST(id % 3 = 0 AS int) AS isFraud")
+    assert [r["feature"] for r in model.chi_square_scores(rows, ["wide", "narrow"]).collect()] == ["narrow"]
+    assert model.chi_square_scores(rows, ["wide"]).count() == 0
+
+
 def test_class_weight_example(spark):
     df = spark.createDataFrame([(i, 1 if i < 2 else 0) for i in range(10)], "txn_id bigint, isFraud int")
     w = {r["isFraud"]: r["weight"] for r in model.class_weights(df).collect()}
@@ -126,14 +132,38 @@ def test_tune_and_train_laws(spark, data_dirs, tmp_path):
     assert row["regParam"] in model.REG_PARAMS and row["elasticNetParam"] in model.ELASTIC_NET_PARAMS
     from paysift.sources.layers import load_model
 
-    test = model.split_by_time(feats).where(F.col("split") == "test").withColumn("weight", F.lit(1.0))
+    test = model.split_by_time(feats).where(F.col("split") == "test")
+    reloaded = load_model(str(tmp_path / "model"))
     a = model.score(fitted, test).collect()
-    b = model.score(load_model(str(tmp_path / "model")), test).collect()
-    assert a == b
+    assert a == model.score(reloaded, test).collect()
+    # The stored cut keeps training rows out of the scores.
+    assert sorted(a) == sorted(model.score(reloaded, feats, later_only=True).collect())
     for r in a:
         assert abs(sum(r["probability"]) - 1.0) < 1e-9 and r["prediction"] == (1.0 if r["probability"][1] > 0.5 else 0.0)
 
 
+def test_alert_reasons_add_up_to_the_margin(spark):
+    values = {c: f"CAST((id * {k + 3}) % {k + 5} AS double) AS {c}" for k, c in enumerate(MODEL_INPUTS)}
+    rows = spark.range(200).selectExpr("id AS txn_id", "CAST(id AS int) AS step", *values.values()).withColumn("weight", F.lit(1.0))
+    used = MODEL_INPUTS[:4]
+    rows = rows.withColumn("isFraud", (F.col(used[0]) + F.col(used[1]) + F.col("txn_id") % 3 > 5).cast("int"))
+    fitted = model.with_time_cut(model.fit_classifier(rows.where("step <= 120"), 0.01, inputs=used), 120.0)
+    alerts = {r["txn_id"]: r for r in model.score(fitted, rows, later_only=True).collect() if r["prediction"] == 1.0}
+    reasons = {}
+    for r in model.explain_alerts(fitted, rows).collect():
+        reasons.setdefault(r["txn_id"], []).append(r)
+    assert alerts and set(reasons) == set(alerts) and min(alerts) > 120
+    rests = []
+    for txn, found in reasons.items():
+        found.sort(key=lambda r: r["reason_rank"])
+        assert [r["reason_rank"] for r in found] == list(range(1, 14))
+        order = [(-r["contribution"], MODEL_INPUTS.index(r["feature"])) for r in found]
+        assert order == sorted(order) and all(r["contribution"] == 0 for r in found if r["feature"] not in used)
+        assert found[0]["margin"] == alerts[txn]["rawPrediction"][1] > 0
+        rests.append(found[0]["margin"] - sum(r["contribution"] for r in found))
+    assert rests == pytest.approx([rests[0]] * len(rests))
+
+
 def test_tune_table_laws(spark, small_train):
     cv_model, grid = model.tune_classifier(small_train)
     rows = grid.collect()

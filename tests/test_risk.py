@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from paysift.operators import risk
+from paysift.plans import jobs
 
 ROLLUP_SCHEMA = "user_id string, txn_count bigint, total_amount double, avg_amount double, fraud_count bigint, computed_at timestamp"
 
@@ -49,3 +50,11 @@ def test_latest_query_upserts_idempotently(spark, data_dirs):
     second = queries.latest_user_features(spark, data_dirs["odd"]).collect()
     assert sorted(first, key=str) == sorted(second, key=str)
     assert len({r["user_id"] for r in first}) == len(first)
+
+
+def test_snapshots_are_merged_into_the_published_table(spark, data_dirs, tmp_path):
+    rollups = spark.read.parquet(f"{data_dirs['odd']}/account_rollups.parquet")
+    want = sorted(map(str, risk.latest_user_features(rollups).collect()))
+    for part in (rollups.where("txn_count % 2 = 0"), rollups.where("txn_count % 2 = 0 IS NOT TRUE"), rollups):
+        table = jobs.upsert_user_features(part, "merged_snapshots", str(tmp_path / "merged"))
+    assert sorted(map(str, table.collect())) == want
