@@ -29,14 +29,13 @@ def _complete(cols) -> Column:
 
 def measure(silver: DataFrame) -> DataFrame:
     """One row: everything the reports need that is not grouped."""
-    return lineage_cut(
-        silver.agg(
-            *profile.general_measures(),
-            *[F.count_if(F.col(c).isNull()).alias(f"{c}__null") for c in silver.columns],
-            *profile.quartile_measures(),
-            *profile.correlation_measures(valid=_complete(CORRELATION_COLUMNS)),
-        )
+    row = silver.agg(
+        *profile.general_measures(),
+        *[F.count_if(F.col(c).isNull()).alias(f"{c}__null") for c in silver.columns],
+        *profile.quartile_measures(),
+        *profile.correlation_measures(valid=_complete(CORRELATION_COLUMNS)),
     )
+    return silver.sparkSession.createDataFrame([row.first()], row.schema)
 
 
 def count_cells(silver: DataFrame, fences: DataFrame) -> DataFrame:
