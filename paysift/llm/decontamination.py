@@ -26,6 +26,8 @@ from paysift.llm.words import letter_words
 from paysift.session import fresh_dir
 
 SEGMENT_WORDS = 1 << 19
+#: Stored index that is written or read at once.  A segment takes megabytes, so Parquet's usual groups would hold hundreds.
+GROUP_BYTES = 16 << 20
 #: Benchmark text looked up at once; a longer benchmark is looked up block by block.
 BLOCK_BYTES = 16 << 20
 INDEX_SCHEMA = (
@@ -90,7 +92,9 @@ def build_index(docs: DataFrame, path: str, gap: int, doc_id: str = "doc_id", te
             yield _segment(number, ids, texts, list(terms), gap)
 
     columns = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"))
-    columns.mapInArrow(run, INDEX_SCHEMA).write.parquet(path)
+    # Parquet looks at the size of a group only after so many rows, by default after a hundred.
+    sizes = {"parquet.block.size": GROUP_BYTES, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+    columns.mapInArrow(run, INDEX_SCHEMA).write.options(**sizes).parquet(path)
     return docs.sparkSession.read.schema(INDEX_SCHEMA).parquet(path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 from corpus import documents, odd_texts, prose
 
 from paysift.llm import decontamination as dc
@@ -51,6 +52,16 @@ def test_blocks_of_the_benchmark_give_the_same(spark, monkeypatch):
     assert sorted(map(tuple, dc.find_passages(docs, items).collect())) == once
 
 
+def test_the_index_is_stored_in_small_groups(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(dc, "SEGMENT_WORDS", 500)
+    monkeypatch.setattr(dc, "GROUP_BYTES", 10_000)
+    docs = documents(spark, [prose(k, 100) for k in range(80)]).coalesce(1)
+    assert dc.build_index(docs, f"{tmp_path}/index", 12).count() > 10
+    (file,) = (tmp_path / "index").glob("*.parquet")
+    stored = pq.ParquetFile(file).metadata
+    assert max(stored.row_group(k).num_rows for k in range(stored.num_row_groups)) <= 5
+
+
 def test_near_matches_allow_displaced_words(spark):
     passage = "one two three four five six seven eight nine ten"
     items = spark.createDataFrame([(1, passage)], "item_id long, text string")
