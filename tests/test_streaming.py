@@ -215,3 +215,18 @@ def test_finished_steps_are_never_repeated(spark, tmp_path):
         app.append(typed, 50, 120)
         full = transaction_features(typed)
         assert same(app.features().select(*full.columns), full)
+
+
+def test_a_merge_exchanges_rows_once(spark, tmp_path):
+    store = SilverStore(spark, str(tmp_path / "silver"))
+    typed = conform_transactions(spark.createDataFrame(WAVES[0], RAW_SCHEMA))
+    store.write_batch(store.new_rows(typed, "a"), "a")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = store.new_rows(typed, "b")
+        plan = new._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert new.count() == 0
