@@ -176,3 +176,10 @@ def test_balance_error_tolerance_and_state_flags(spark):
     flags = row_features(df).collect()[1]
     assert flags["is_all_orig_balance"] == 1 and flags["is_org_zero_init"] == 1
     assert flags["is_dest_zero_init"] == 0 and flags["is_errorBalanceDest"] == 0
+
+
+def test_what_a_row_alone_tells_is_not_exchanged(spark):
+    built = transaction_features(typed_rows(spark, WINDOW_CASE))
+    plan = built._jdf.queryExecution().optimizedPlan().toString()
+    assert "errorBalanceOrig" in plan
+    assert "errorBalanceOrig" not in plan.rpartition("Window")[2]
