@@ -20,7 +20,7 @@ from paysift.schemas import RAW_SCHEMA
 from paysift.sources.layers import write_raw_csv
 from paysift.streaming import jobs
 from paysift.streaming.feature_append import FeatureAppender
-from paysift.streaming.silver_store import SilverStore, merge_landed_files
+from paysift.streaming.silver_store import SilverStore, lines_of_files, merge_landed_files
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -230,3 +230,16 @@ def test_a_merge_exchanges_rows_once(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
     assert plan.count("Exchange hashpartitioning") == 1
     assert new.count() == 0
+
+
+def test_lines_are_not_exchanged_to_find_their_file(spark):
+    # With broadcasts by size off, Spark would exchange and sort lines and names alike, as it does for large tables.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lines_of_files(all_lines(spark), spark.createDataFrame([("f1",), ("f4",)], "src_file string"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.src_file for r in found.collect()) == ["f1", "f1", "f1", "f4", "f4"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
