@@ -9,6 +9,8 @@ sees all distinct scores.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ def confusion_matrix(scored: DataFrame, label: str = LABEL, prediction: str = "p
     )
 
 
-def _score_counts(scored: DataFrame, score: Column, label: str) -> DataFrame:
-    return scored.groupBy(score.cast("double").alias("_s")).agg(
+def _score_counts(scored: DataFrame, score: Column, label: str, groups: Sequence[str] = ()) -> DataFrame:
+    return scored.groupBy(*groups, score.cast("double").alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
 
@@ -45,25 +47,28 @@ def roc_auc(scored: DataFrame, score: Column | None = None, label: str = LABEL,
     One row with ``auc``; NULL when either class is absent.  ``ranges`` is
     the number of score ranges (default: the session's shuffle partitions).
     """
-    score = class_probability() if score is None else score
+    return roc_auc_per_group(scored, [], class_probability() if score is None else score, label, ranges).select("auc")
+
+
+def roc_auc_per_group(
+    scored: DataFrame, groups: Sequence[str], score: Column, label: str = LABEL, ranges: int | None = None
+) -> DataFrame:
+    """The exact area under the ROC curve of each of a few groups, with its number of positives."""
     if ranges is None:
         ranges = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = _score_counts(scored, score, label)
-    totals = counts.agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
+    counts = _score_counts(scored, score, label, groups)
     # Negatives scoring strictly lower, as running totals over range-partitioned score pieces.
     ranked = running_totals(
-        counts, [], [F.col("_s").asc()], {"_neg": "_neg_below"}, inclusive=False, parts=ranges, few_groups=True
+        counts, groups, [F.col("_s").asc()], {"_neg": "_neg_below"}, inclusive=False, parts=ranges, few_groups=True
     )
     # Twice the numerator, in integers: a positive earns 2 per lower negative and 1 per tie.
     twice = F.sum(
         F.col("_pos").cast("decimal(38,0)") * (F.col("_neg_below") * 2 + F.col("_neg")).cast("decimal(38,0)")
     )
-    num = ranked.agg(twice.alias("_twice"))
-    out = with_scalars(totals, num)
-    den = F.col("_P").cast("double") * F.col("_N").cast("double") * 2.0
-    return out.select(
-        F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_twice").cast("double") / den).alias("auc")
-    )
+    out = ranked.groupBy(*groups).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("_N"), twice.alias("_twice"))
+    den = F.col("positives").cast("double") * F.col("_N").cast("double") * 2.0
+    auc = F.when((F.col("positives") > 0) & (F.col("_N") > 0), F.col("_twice").cast("double") / den)
+    return out.select(*groups, "positives", auc.alias("auc"))
 
 
 def roc_auc_binned(scored: DataFrame, score_col: str = "probability", label: str = LABEL, bins: int = 1000) -> DataFrame:

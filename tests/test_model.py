@@ -176,6 +176,26 @@ def test_tune_table_laws(spark, small_train):
     assert [r for r in rows if r["chosen"]][0]["avg_auc"] == best["avg_auc"]
 
 
+def test_held_out_aucs_of_all_settings_in_one_pass(spark):
+    """They equal Spark's own evaluation of one model at a time, also for a fold without frauds."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = spark.range(240).selectExpr(
+        "CAST(id % 3 AS int) AS fold", "CAST(id * 7 % 11 AS double) AS a", "CAST(id * 5 % 13 AS double) AS b", "1.0D AS weight",
+        "CAST(id % 3 < 2 AND id * 7 % 11 + id % 4 > 8 AS int) AS isFraud",
+    )
+    assembler, regression = model.assembled_classifier(["a", "b"]).getStages()
+    rows = assembler.transform(rows).persist()
+    grid = [{regression.regParam: 0.01, regression.elasticNetParam: 0.0}, {regression.regParam: 1.0, regression.elasticNetParam: 1.0}]
+    one = BinaryClassificationEvaluator(labelCol="isFraud", numBins=0)
+    expected = [
+        sum(one.evaluate(regression.fit(rows.where(F.col("fold") != k), p).transform(rows.where(F.col("fold") == k))) for k in range(3)) / 3
+        for p in grid
+    ]
+    assert model.held_out_aucs(rows, regression, grid, 3) == pytest.approx(expected, abs=1e-12)
+    rows.unpersist()
+
+
 def test_folds_do_not_depend_on_partitioning(spark, small_train):
     a = model.fold_column(small_train).select("txn_id", "fold")
     b = model.fold_column(small_train.repartition(7)).select("txn_id", "fold")
